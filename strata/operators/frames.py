@@ -91,6 +91,11 @@ def sample_exact(df: DataFrame, n: int, seed: int, identity: list[str]) -> DataF
     return cand.orderBy("_u", *identity).limit(n).drop("_u")
 
 
+def _bit(position: Column) -> Column:
+    """``1 << position`` as a long, for positions below 53."""
+    return F.pow(F.lit(2.0), position).cast("long")
+
+
 def overlap_counts(members: DataFrame, group: list[str], item: list[str], set_col: str) -> DataFrame:
     """Inclusive and exclusive sizes of every non-empty combination of sets.
 
@@ -102,15 +107,16 @@ def overlap_counts(members: DataFrame, group: list[str], item: list[str], set_co
     names = members.select(*group, set_col).distinct()
     w = Window.partitionBy(*group).orderBy(set_col)
     names = names.withColumn("_bit", (F.row_number().over(w) - 1).cast("int"))
+    # Sets become bits of a mask, so a group may hold at most 52 of them.
     tagged = members.join(names, [*group, set_col])
     masks = tagged.groupBy(*group, *item).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), F.col("_bit"))).alias("_mask"))
+        F.bit_or(_bit(F.col("_bit"))).alias("_mask"))
     per_mask = masks.groupBy(*group, "_mask").agg(F.count(F.lit(1)).alias("_n"))
     sets = names.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_bit", set_col))).alias("_s"))
     combos = sets.withColumn("_k", F.size("_s")).withColumn(
-        "_combo", F.explode(F.sequence(F.lit(1), (F.shiftleft(F.lit(1).cast("long"), F.col("_k")) - 1))))
+        "_combo", F.explode(F.sequence(F.lit(1).cast("long"), _bit(F.col("_k")) - 1)))
     combos = combos.withColumn("combo", F.array_join(F.transform(
-        F.filter("_s", lambda s: F.shiftright(F.col("_combo"), s["_bit"]) % 2 == 1),
+        F.filter("_s", lambda s: F.col("_combo").bitwiseAND(_bit(s["_bit"])) != 0),
         lambda s: s[set_col]), "&"))
     j = combos.join(per_mask, group)
     sup = (F.col("_mask").bitwiseAND(F.col("_combo")) == F.col("_combo"))

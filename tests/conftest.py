@@ -70,10 +70,26 @@ def normalise(rows, digits=6):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(df, sql, root, digits=6):
+def _close(x, y, tol):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=tol, abs_tol=tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same_rows(df, sql, root, digits=4, tol=1e-7):
+    """Compare a DataFrame with a DuckDB statement as multisets of rows.
+
+    Rows are sorted on values rounded to ``digits``; doubles then compare
+    with a relative and absolute tolerance.
+    """
     cols, expected = duck_rows(sql, root)
     got = [tuple(r) for r in df.select(*cols).collect()]
-    a, b = normalise(got, digits), normalise(expected, digits)
+    a = sorted(((normalise([r], digits)[0], normalise([r], 12)[0]) for r in got),
+               key=lambda p: tuple((x is None, str(x)) for x in p[0]))
+    b = sorted(((normalise([r], digits)[0], normalise([r], 12)[0]) for r in expected),
+               key=lambda p: tuple((x is None, str(x)) for x in p[0]))
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    for x, y in zip(a, b):
-        assert x == y, f"{x} != {y}"
+    for (_, x), (_, y) in zip(a, b):
+        assert _close(x, y, tol), f"{x} != {y}"
