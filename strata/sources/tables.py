@@ -29,7 +29,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("buyer_bus_act", S), ("drug_name", S), ("month_date", S), ("dos_str", S),
         ("pills_per_month", D), ("calc_weight_per_month_grams", D), ("ds", S)),
     "flows": _schema(
-        ("start_time", T.TimestampType()), ("dur", D), ("proto", S), ("src_addr", S),
+        ("start_time", T.TimestampNTZType()), ("dur", D), ("proto", S), ("src_addr", S),
         ("sport", S), ("dir", S), ("dst_addr", S), ("dport", S), ("state", S),
         ("tot_pkts", L), ("tot_bytes", L), ("src_bytes", L), ("label", S)),
     "grn_edges": _schema(
