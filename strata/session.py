@@ -39,9 +39,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and drop its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and continue from that table.
+
+    The lineage ends at the table, so a lost executor only re-reads files,
+    and later plans see the table's real size.  (A plain ``checkpoint()``
+    keeps the source plan's size estimate; iterative joins multiply such
+    estimates until planning itself stalls.)
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "cut")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str:
