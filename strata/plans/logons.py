@@ -11,11 +11,13 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators import features as fe
 from strata.operators.frames import sample_exact
 from strata.session import scratch_path
 from strata.sources import read_table, with_file_position, write_partitioned
+from strata.streaming import latest_rows, run_changelog, shifted_seconds, stream_table, unshifted_seconds
 
 COLUMNS = ["event_time", "event_id", "log_host", "user_name", "domain_name", "logon_id",
            "subject_logon_id", "status", "source", "destination", "service_name", "process_id",
@@ -110,6 +112,50 @@ def log_topic_encoding(spark: SparkSession, root: str, k: int = 8, seed: int = 3
     return lda.transform(counted).select("field", "value", vector_to_array("topic_vec").alias("topics"))
 
 
+HOURLY_KEYS = ["user", "hour"]
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("user", T.StringType()), T.StructField("hour", T.LongType()),
+    T.StructField("events", T.LongType()), T.StructField("logons", T.LongType()),
+    T.StructField("failures", T.LongType()), T.StructField("hosts", T.LongType())])
+
+
+def hourly_user_updates(stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
+    """Per (lower-cased user, epoch hour) counts of a logon event stream.
+
+    ``event_time`` is in seconds; the watermark runs on it as a (shifted)
+    timestamp, and hour windows align with whole hours of it, so the window
+    start in seconds divided by 3600 is the hour number.  Exact repeats
+    count once.
+    """
+    s = (stream.withColumn("_ts", shifted_seconds(F.col("event_time")))
+               .withWatermark("_ts", lateness).dropDuplicates())
+    g = s.groupBy(F.lower("user_name").alias("user"), F.window("_ts", "1 hour").start.alias("_w"))
+    out = g.agg(F.count(F.lit(1)).alias("events"),
+                F.sum((F.col("event_id") == 4624).cast("long")).alias("logons"),
+                F.sum((F.col("event_id") == 4625).cast("long")).alias("failures"),
+                F.size(F.collect_set("log_host")).cast("long").alias("hosts"))
+    hour = F.floor(unshifted_seconds(F.col("_w")) / 3600).cast("long")
+    return out.select("user", hour.alias("hour"), "events", "logons", "failures", "hosts")
+
+
+def run_hourly_user_stream(stream: DataFrame, output: str, checkpoint: str, **trigger):
+    """Run the hourly user counts into the changelog at ``output``."""
+    return run_changelog(hourly_user_updates(stream), output, checkpoint, **trigger)
+
+
+def hourly_user_result(spark: SparkSession, output: str) -> DataFrame:
+    return latest_rows(spark, output, HOURLY_SCHEMA, HOURLY_KEYS)
+
+
+def logon_hourly_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Hourly logons and failures per user, computed by streaming the event
+    log in file order to its end and reading the final hours."""
+    base = scratch_path(spark, "logon-hourly-stream")
+    run_hourly_user_stream(stream_table(spark, root, "logons", max_files_per_trigger),
+                           f"{base}/changes", f"{base}/checkpoint")
+    return hourly_user_result(spark, f"{base}/changes")
+
+
 # DuckDB statements used as independent checks.
 INGEST_SQL = r"""
 SELECT DISTINCT event_time, CAST(floor(event_time / 86400) AS INTEGER) AS day, event_id, log_host,
@@ -174,3 +220,13 @@ l AS (
          FROM (SELECT DISTINCT field, value FROM l WHERE value IS NOT NULL))
 SELECT row_no, field, value, index FROM l JOIN v USING (field, value)
 """
+
+HOURLY_USERS_SQL = r"""
+SELECT lower(user_name) AS "user", CAST(floor(event_time / 3600) AS BIGINT) AS hour,
+       count(*) AS events,
+       sum(CASE WHEN event_id = 4624 THEN 1 ELSE 0 END) AS logons,
+       sum(CASE WHEN event_id = 4625 THEN 1 ELSE 0 END) AS failures,
+       count(DISTINCT log_host) AS hosts
+FROM (SELECT DISTINCT * FROM logons)
+GROUP BY 1, 2
+"""
