@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.operators import neighbors as nb
 from strata.operators.frames import with_row_id
 from strata.sources import read_table
 
@@ -70,6 +71,32 @@ def visit_profiles(spark: SparkSession, root: str) -> DataFrame:
                       profile.alias("profile"))
 
 
+def hellinger(profile) -> F.Column:
+    """Square roots of relative abundances: Euclidean distance between such
+    vectors is the Hellinger distance of the compositions."""
+    total = F.aggregate(profile, F.lit(0.0), lambda acc, x: acc + x)
+    return F.transform(profile, lambda x: F.when(total > 0, F.sqrt(x / total)).otherwise(F.lit(0.0)))
+
+
+def abundance_similarity_map(spark: SparkSession, root: str, k: int = 10, eps: float = 0.5,
+                             min_samples: int = 5) -> DataFrame:
+    """A map of subject visits for exploration: each visit's species profile
+    is embedded in two dimensions through its ``k`` nearest visits (fuzzy
+    neighbour graph and force layout), and density clusters are found on
+    that layout; visits in sparse regions are noise (-1)."""
+    prof = visit_profiles(spark, root)
+    pts = prof.select(F.col("label").alias("node"), hellinger(F.col("profile")).alias("vec"))
+    g = nb.fuzzy_graph(nb.knn_exact(pts, "node", k), k)
+    layout = nb.graph_layout(pts.select("node"), g.select("a", "b", "weight"), nb.pca_init(pts, "node"))
+    clusters = nb.dbscan(layout.select("node", F.array("x", "y").alias("vec")), "node", eps, min_samples)
+    degree = g.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("neighbours"))
+    return (prof.select("subject", "visit", F.col("label").alias("node"))
+                .join(layout, "node").join(clusters, "node").join(degree, "node", "left")
+                .select("subject", "visit", F.col("node").alias("label"), "x", "y", "cluster", "is_core",
+                        F.coalesce("neighbours", F.lit(0)).alias("neighbours")))
+
+
 def species_flow_nodes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (visit, species) of the dominant table with a running index."""
     dom = dominant_species(spark, root)

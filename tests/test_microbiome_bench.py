@@ -2,7 +2,7 @@ import pytest
 
 from strata.plans import bench_timings as bt
 from strata.plans import microbiome as mb
-from tests.conftest import assert_same_rows, duck_rows
+from tests.conftest import assert_same_rows, data_root, duck_rows
 
 CASES = [
     (mb.abundance_table, mb.ABUNDANCE_TABLE_SQL),
@@ -33,3 +33,27 @@ def test_visit_profiles(spark, root):
             assert abs(r.profile[species.index(d[3])] - sum(vals) / len(vals)) < 1e-9
         assert sum(1 for v in r.profile if v != 0) == len({c[3] for c in cells})
     assert len(rows) == len({(d[0], d[1]) for d in dom})
+
+
+def test_abundance_similarity_map_matches_brute_force(spark):
+    import numpy as np
+    root = data_root("sf0.001")
+    rows = mb.abundance_similarity_map(spark, root).collect()
+    visits = mb.visit_profiles(spark, root).select("subject", "visit").collect()
+    assert sorted((r.subject, r.visit) for r in rows) == sorted((v.subject, v.visit) for v in visits)
+    xy = np.array([[r.x, r.y] for r in rows])
+    assert np.isfinite(xy).all()
+    near = np.sqrt(((xy[:, None, :] - xy[None, :, :]) ** 2).sum(-1)) <= 0.5
+    core = near.sum(1) >= 5
+    assert [bool(r.is_core) for r in rows] == list(core)
+    # Cores within reach of each other share a cluster; separate groups do not.
+    idx = np.flatnonzero(core)
+    for i in idx:
+        for j in idx:
+            linked = near[i, j]
+            if linked:
+                assert rows[i].cluster == rows[j].cluster
+    for i, r in enumerate(rows):
+        if not core[i]:
+            reach = [rows[j].cluster for j in idx if near[i, j]]
+            assert r.cluster == (min(reach) if reach else -1)
