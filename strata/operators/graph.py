@@ -238,33 +238,54 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
 
     With a uniform teleport the rank with dangling redistribution is the
     normalised solution of ``x = (1-d)/N + d * P'x`` where dangling rows of P
-    are zero, so iterations need no global scalar and ``block`` of them are
-    chained in one plan before a checkpoint and a convergence test (largest
-    relative change).  Only N and the change reach the driver.
+    are zero, so iterations need no global scalar.  A node without in-edges
+    keeps ``(1-d)/N``; its contributions are computed once, and only nodes
+    with in-edges iterate.  Their new ranks are exactly the per-``dst`` sums,
+    which arrive hash-partitioned for the next step's join with the edges
+    (hash-partitioned on ``src`` once and cached), so each step costs one
+    shuffle of map-side combined sums.  ``block`` steps chain in one plan;
+    the last two ranks of a block are stored and compared (largest relative
+    change).  Only N and the change reach the driver.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     nodes = cut(endpoints(e, "src", "dst"))
     n = nodes.count()
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_d"))
-    ew = cut(e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_d")).alias("w")))
     base = (1.0 - damping) / n
-    x = nodes.select("node", F.lit(1.0 / n).alias("x"), F.lit(0.0).alias("prev"))
+    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_d"))
+    weighted = e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("_d")).alias("w"))
+    targets = weighted.select(F.col("dst").alias("src")).distinct()
+    # Edges out of nodes that nobody links to carry a constant rank.
+    fixed = cut(weighted.join(targets, "src", "left_anti").groupBy("dst")
+                        .agg(F.sum(F.col("w") * F.lit(base)).alias("_c")))
+    ew = cut(weighted.join(targets, "src", "left_semi"))
+    ew = ew.repartition("src").cache()
+
+    def step(x: DataFrame) -> DataFrame:
+        moving = ew.join(x.select(F.col("node").alias("src"), "x"), "src").select(
+            "dst", (F.col("x") * F.col("w")).alias("_c"))
+        return (moving.unionByName(fixed).groupBy("dst").agg(F.sum("_c").alias("_c"))
+                      .select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("_c")).alias("x")))
+
+    x = targets.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("x"))
     it = 0
-    while it < max_iter:
-        for _ in range(block):
-            contrib = (ew.join(x.select(F.col("node").alias("src"), "x"), "src")
-                         .groupBy("dst").agg(F.sum(F.col("x") * F.col("w")).alias("_c")))
-            x = (x.select("node", F.col("x").alias("prev"))
-                  .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-                  .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("x"),
-                          "prev"))
+    try:
+        while it < max_iter:
+            for _ in range(max(block - 1, 0)):
+                x = step(x)
+                it += 1
+            prev = cut(x)
+            x = cut(step(prev))
             it += 1
-        x = cut(x)
-        change = x.agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
-        if change is not None and change < tol:
-            break
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+            change = (x.join(prev.withColumnRenamed("x", "prev"), "node")
+                       .agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0])
+            if change is None or change < tol:
+                break
+    finally:
+        ew.unpersist()
+    full = (nodes.join(x, "node", "left")
+                 .select("node", F.coalesce("x", F.lit(base)).alias("x")))
+    total = full.agg(F.sum("x")).first()[0]
+    return full.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 # ------------------------------------------------------------------ components
