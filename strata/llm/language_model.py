@@ -32,10 +32,11 @@ from strata.session import cut
 from strata.sources.tables import read_table
 
 #: Classes: one for the end of a text, one for each of the most frequent words, the rest by ending.
-TOP, ENDINGS = 63, 64
+TOP, ENDINGS = 31, 64
 CLASSES = 1 + TOP + ENDINGS
-#: Slots of the hashed pair features, gradient steps, and the step size.
-SLOTS, STEPS, RATE = 1 << 13, 25, 0.3
+#: Slots of the hashed pair features, gradient steps, step size, and the weight
+#: of the prior that pulls weights to zero, in tokens.
+SLOTS, STEPS, RATE, PRIOR = 1 << 12, 20, 0.4, 4.0
 #: Tasks of a gradient step; the table that they read has a fixed largest size.
 TASKS = 4
 #: Tokens whose counts travel with the model.
@@ -80,6 +81,7 @@ class ClassModel:
     and hashed pairs."""
 
     def __init__(self) -> None:
+        self.started = False
         self.bias = np.zeros(CLASSES)
         self.before = np.zeros((CLASSES, CLASSES))
         self.skip = np.zeros((CLASSES, CLASSES))
@@ -99,10 +101,14 @@ class ClassModel:
         return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
     def gradient(self, context: np.ndarray, target: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
-        """Observed minus expected feature counts over weighted class triples."""
+        """Observed minus expected feature counts over weighted class triples.
+
+        Before the first step the expected ones are left out.
+        """
         seen, at = np.unique(context, return_inverse=True)
         error = np.bincount(at * CLASSES + target, n, len(seen) * CLASSES).reshape(-1, CLASSES)
-        error -= np.exp(self.log_probabilities(seen)) * error.sum(axis=1, keepdims=True)
+        if self.started:
+            error -= np.exp(self.log_probabilities(seen)) * error.sum(axis=1, keepdims=True)
         each = np.zeros((CLASSES**2, CLASSES))
         each[seen] = error
         slots = self.slot(np.arange(CLASSES**2))
@@ -125,9 +131,8 @@ def fit_classes(triples: DataFrame) -> ClassModel:
     total = triples.agg(F.sum("n")).first()[0]
     if not total:
         return model
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in model.parts()]
     sizes = np.cumsum([p.size for p in model.parts()])[:-1]
-    for step in range(1, STEPS + 1):
+    for _ in range(STEPS + 1):
         shared = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -136,12 +141,15 @@ def fit_classes(triples: DataFrame) -> ClassModel:
                 g = np.concatenate([x.ravel() for x in shared.value.gradient(*map(np.concatenate, zip(*columns)))])
                 yield pa.RecordBatch.from_arrays([pa.array([g.astype(np.float32).tobytes()], pa.binary())], ["g"])
 
-        slope = sum(np.frombuffer(r["g"], np.float32).astype(float) for r in triples.mapInArrow(run, "g binary").collect())
-        for p, g, (m, v) in zip(model.parts(), np.split(slope / total, sizes), moments):
-            g = g.reshape(p.shape) - 1e-7 * p
-            m += 0.1 * (g - m)
-            v += 0.05 * (g * g - v)
-            p += RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.95**step)) + 1e-7)
+        found = sum(np.frombuffer(r["g"], np.float32).astype(float) for r in triples.mapInArrow(run, "g binary").collect())
+        found = [g.reshape(p.shape) for g, p in zip(np.split(found, sizes), model.parts())]
+        if not model.started:
+            observed, model.started = found, True
+            model.bias += np.log(observed[0] + 1) - np.log(total + CLASSES)
+            continue
+        # Features seen often move by their relative error, and rare ones less.
+        for p, g, seen in zip(model.parts()[1:], found[1:], observed[1:]):
+            p += np.clip(RATE * (g - PRIOR * p) / (seen + PRIOR), -1, 1)
         shared.unpersist()
     return model
 
