@@ -6,13 +6,17 @@ class gets 128 MinHash samples.  Their values are cut into 32 bands, and
 classes that agree on a band are candidates.  The samples are also folded
 into an odd sketch (Mitzenmacher, Pagh, Pham 2014): each sample flips one of
 512 bits, and the population count of the XOR of two sketches estimates how
-many samples differ.  Candidates that pass this estimate are compared on
+many samples differ.  A second odd sketch takes the shingles themselves.  The
+count of its XOR is never above the number of shingles that only one set has,
+so it rules out pairs of short texts for certain.  Candidates that pass both are compared on
 their full shingle sets.
 
 Links are looked for in two steps, so that a bucket of n similar classes
 costs n comparisons and not n * n:
 
-1. each class of a bucket against the bucket's smallest id;
+1. each class of a bucket against the bucket's most central one, which shares
+   the most buckets with others.  Where a group consists of variants of one
+   text, that is the text itself;
 2. in buckets whose classes are still in different components, the classes
    outside the bucket's largest component against all others of the bucket.
 
@@ -41,6 +45,8 @@ BANDS, BAND_ROWS, SKETCH_BITS = 32, 4, 512
 SAMPLES = BANDS * BAND_ROWS
 #: A pair passes the sketches down to this many standard errors below the threshold.
 SKETCH_ERRORS = 5.5
+#: Bits of the odd sketch of the shingle set itself.
+SET_BITS = 1024
 
 _rng = np.random.default_rng(20)
 _SCALE = _rng.integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,6 +87,12 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
+def set_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity bitmap of a whole set, as 64-bit words."""
+    parity = np.bincount((shingles % np.uint64(SET_BITS)).astype(np.int64), minlength=SET_BITS) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64)
+
+
 def band_keys(samples: np.ndarray) -> np.ndarray:
     rows = samples.reshape(BANDS, BAND_ROWS)
     key = np.arange(BANDS, dtype=np.uint64) * _PLACE[62]
@@ -108,7 +120,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataF
                     m = minhash(s)
                     keys.append(xxhash.xxh3_128_hexdigest(s.tobytes()))
                     bands.append(band_keys(m))
-                    sketches.append(odd_sketch(m))
+                    sketches.append(np.concatenate((odd_sketch(m), set_sketch(s))))
                 else:
                     keys.append(None), bands.append(None), sketches.append(None)
             yield pa.RecordBatch.from_arrays(
@@ -122,10 +134,15 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataF
 
 def _may_link(a: str, b: str, threshold: int) -> Column:
     """Sizes and sketches of two classes allow the threshold."""
-    different = reduce(lambda x, y: x + y, (
-        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)))
-    return ((F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * threshold)
-            & (different <= _most_different_bits(threshold / 100)))
+    def differ(first: int, last: int) -> Column:
+        return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
+                                           for i in range(first, last)))
+
+    words_ = SKETCH_BITS // 64
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return ((F.least(n, m) * 100 >= F.greatest(n, m) * threshold)
+            & (differ(0, words_) <= _most_different_bits(threshold / 100))
+            & (differ(words_, words_ + SET_BITS // 64) * (100 + threshold) <= (n + m) * (100 - threshold)))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, threshold: int) -> DataFrame:
@@ -165,9 +182,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80,
     reps = cut(signed.join(classes.select(F.col("rep").alias("id"), "set_key"), ["id", "set_key"], "left_semi")
                      .dropDuplicates(["id"]))
     members = reps.select("id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("k")).filter("k > 1")
-    shared = cut(members.join(buckets.select("band", "first"), "band"))
-    facts = reps.select("id", "n", "sketch")
+    buckets = members.groupBy("band").agg(F.count(F.lit(1)).alias("k")).filter("k > 1")
+    shared = cut(members.join(buckets, "band"))
+    central = shared.groupBy("id").agg(F.sum("k").alias("met"))
+    first = (shared.join(central, "id").groupBy("band")
+                   .agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("first")))
+    facts = reps.select("id", "n", "sketch", "bands")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(shared.select("id").distinct(), "id", "left_semi")
 
@@ -177,8 +197,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80,
                      .select("a", "b"))
         return _confirmed(cut(near), texts, shingle, threshold)
 
-    stars = cut(linked(shared.filter("first < id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
-    group = cut(weak_components(stars, "a", "b"))
+    spokes = shared.join(first, "band").filter("first != id")
+    links = cut(linked(spokes.select(F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b")).distinct()))
+    group = cut(weak_components(links, "a", "b"))
 
     placed = shared.join(group, shared["id"] == group["node"], "left").select(
         "band", "id", F.coalesce("component", "id").alias("c"))
@@ -187,12 +208,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80,
     main = (open_.groupBy("band", "c").agg(F.count(F.lit(1)).alias("k"))
                  .groupBy("band").agg(F.max_by("c", F.struct("k", "c")).alias("main")))
     outside = open_.join(main, "band").filter("c != main")
-    rest = (outside.alias("x").join(open_.alias("y"), (F.col("x.band") == F.col("y.band"))
-                                    & (F.col("x.c") != F.col("y.c")) & _may_link("x", "y", threshold))
+    # A pair is taken from the first band that it shares, not from each.
+    first_shared = F.coalesce(*(F.when(F.col("x.bands")[i] == F.col("y.bands")[i], F.col("x.bands")[i]) for i in range(BANDS)))
+    rest = (outside.alias("x").join(open_.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.c") != F.col("y.c"))
+                                    & _may_link("x", "y", threshold) & (F.col("x.band") == first_shared))
                    .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = cut(_confirmed(cut(rest), texts, shingle, threshold))
     if not more.isEmpty():
-        group = cut(weak_components(stars.unionByName(more), "a", "b"))
+        group = cut(weak_components(links.unionByName(more), "a", "b"))
 
     final = classes.join(group, classes["rep"] == group["node"], "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
