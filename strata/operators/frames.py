@@ -96,15 +96,17 @@ def _bit(position: Column) -> Column:
     return F.pow(F.lit(2.0), position).cast("long")
 
 
-def overlap_counts(members: DataFrame, group: list[str], item: list[str], set_col: str) -> DataFrame:
+def overlap_counts(members: DataFrame, group: list[str], item: list[str], set_col: str,
+                   sets: DataFrame | None = None) -> DataFrame:
     """Inclusive and exclusive sizes of every non-empty combination of sets.
 
     ``members`` holds one row per (group, set, item).  Each item gets the
     bit mask of the sets holding it; exclusive counts are counts per mask, and
     inclusive counts sum the exclusive counts of every superset mask.  The
-    sets of one group are few (they become bits), the items many.
+    sets of one group are few (they become bits), the items many.  ``sets``
+    names all (group, set) pairs if some of them may have no member.
     """
-    names = members.select(*group, set_col).distinct()
+    names = (members if sets is None else sets).select(*group, set_col).distinct()
     w = Window.partitionBy(*group).orderBy(set_col)
     names = names.withColumn("_bit", (F.row_number().over(w) - 1).cast("int"))
     # Sets become bits of a mask, so a group may hold at most 52 of them.
@@ -112,13 +114,13 @@ def overlap_counts(members: DataFrame, group: list[str], item: list[str], set_co
     masks = tagged.groupBy(*group, *item).agg(
         F.bit_or(_bit(F.col("_bit"))).alias("_mask"))
     per_mask = masks.groupBy(*group, "_mask").agg(F.count(F.lit(1)).alias("_n"))
-    sets = names.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_bit", set_col))).alias("_s"))
-    combos = sets.withColumn("_k", F.size("_s")).withColumn(
+    listed = names.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("_bit", set_col))).alias("_s"))
+    combos = listed.withColumn("_k", F.size("_s")).withColumn(
         "_combo", F.explode(F.sequence(F.lit(1).cast("long"), _bit(F.col("_k")) - 1)))
     combos = combos.withColumn("combo", F.array_join(F.transform(
         F.filter("_s", lambda s: F.col("_combo").bitwiseAND(_bit(s["_bit"])) != 0),
         lambda s: s[set_col]), "&"))
-    j = combos.join(per_mask, group)
+    j = combos.join(per_mask, group, "left")
     sup = (F.col("_mask").bitwiseAND(F.col("_combo")) == F.col("_combo"))
     return (j.groupBy(*group, "combo", "_combo")
              .agg(F.sum(F.when(sup, F.col("_n")).otherwise(0)).alias("inclusive"),

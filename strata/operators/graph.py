@@ -280,6 +280,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                        .agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0])
             if change is None or change < tol:
                 break
+        else:
+            raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
     finally:
         ew.unpersist()
     full = (nodes.join(x, "node", "left")
@@ -290,8 +292,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
 
 # ------------------------------------------------------------------ components
 
-def weak_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                    max_rounds: int = 100) -> DataFrame:
+def weak_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)``: the smallest id of each weakly connected component.
 
     Alternating large-star and small-star rounds (Kiveris et al. 2014) turn
@@ -300,7 +301,7 @@ def weak_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     nodes = endpoints(edges, src, dst)
     p = cut(undirected_pairs(edges, src, dst))
-    for _ in range(max_rounds):
+    while True:
         # Large star: attach every larger neighbour of u to min(u, N(u)).
         d = p.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             p.select(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -334,7 +335,7 @@ def with_component_size(labels: DataFrame) -> DataFrame:
 
 
 def strong_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                      trim_rounds: int = 3, max_rounds: int = 10_000) -> DataFrame:
+                      trim_rounds: int = 3) -> DataFrame:
     """``(node, component)``: smallest id of each strongly connected component.
 
     Forward-backward colouring: after trimming nodes without in- or out-edges
@@ -347,8 +348,7 @@ def strong_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                  .filter(F.col("src") != F.col("dst")).distinct())
     rest = cut(endpoints(edges, src, dst))
     found = []
-    rounds = 0
-    while rounds < max_rounds and not rest.isEmpty():
+    while not rest.isEmpty():
         for _ in range(trim_rounds):
             has_in = e.select(F.col("dst").alias("node")).distinct()
             has_out = e.select(F.col("src").alias("node")).distinct()
@@ -364,7 +364,6 @@ def strong_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             break
         color = cut(rest.select("node", F.col("node").alias("c")))
         while True:
-            rounds += 1
             prop = (e.join(color.withColumnRenamed("node", "src"), "src")
                      .groupBy("dst").agg(F.min("c").alias("_nc")))
             new = (color.join(prop.withColumnRenamed("dst", "node"), "node", "left")
@@ -382,7 +381,6 @@ def strong_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         reached = cut(color.filter(F.col("node") == F.col("c")))
         frontier = reached
         while True:
-            rounds += 1
             step = (same.join(frontier.select(F.col("node").alias("dst"), "c"), ["dst", "c"], "left_semi")
                         .select(F.col("src").alias("node"), "c").distinct()
                         .join(reached.select("node"), "node", "left_anti"))
@@ -395,7 +393,7 @@ def strong_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         rest = cut(rest.join(reached.select("node"), "node", "left_anti"))
         e = cut(e.join(rest.withColumnRenamed("node", "src"), "src", "left_semi")
                  .join(rest.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-    out = found[0]
+    out = found[0] if found else rest.select("node", F.col("node").alias("component"))
     for f in found[1:]:
         out = out.unionByName(f)
     return out
