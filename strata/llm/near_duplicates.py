@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80,
     central = shared.groupBy("id").agg(F.sum("k").alias("met"))
     first = (shared.join(central, "id").groupBy("band")
                    .agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("first")))
-    facts = reps.select("id", "n", "sketch", "bands")
+    facts = reps.select("id", "n", "sketch")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = texts.join(shared.select("id").distinct(), "id", "left_semi")
 
@@ -208,10 +208,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: int = 80,
     main = (open_.groupBy("band", "c").agg(F.count(F.lit(1)).alias("k"))
                  .groupBy("band").agg(F.max_by("c", F.struct("k", "c")).alias("main")))
     outside = open_.join(main, "band").filter("c != main")
-    # A pair is taken from the first band that it shares, not from each.
-    first_shared = F.coalesce(*(F.when(F.col("x.bands")[i] == F.col("y.bands")[i], F.col("x.bands")[i]) for i in range(BANDS)))
     rest = (outside.alias("x").join(open_.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.c") != F.col("y.c"))
-                                    & _may_link("x", "y", threshold) & (F.col("x.band") == first_shared))
+                                    & _may_link("x", "y", threshold))
                    .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = cut(_confirmed(cut(rest), texts, shingle, threshold))
     if not more.isEmpty():
