@@ -28,6 +28,23 @@ def with_row_id(df: DataFrame, order_by: list[str], name: str = "row_id") -> Dat
               .drop("_pid", "_off")
 
 
+def running_counts(df: DataFrame, col: str) -> DataFrame:
+    """``(col, smaller, upto)`` per distinct non-null value: how many rows hold
+    a smaller value, and a smaller or equal one.
+
+    Values are counted first, then range-partitioned; partition totals
+    give each partition its start, so no task sees more than its own range.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = cut(counts.repartitionByRange(col).withColumn("_pid", F.spark_partition_id()))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_pid").agg(F.sum("_n").alias("_t")).select(
+        "_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_start"))
+    upto = F.col("_start") + F.sum("_n").over(Window.partitionBy("_pid").orderBy(col))
+    return ranged.join(starts, "_pid").select(col, "_n", upto.alias("upto")).select(
+        col, (F.col("upto") - F.col("_n")).alias("smaller"), "upto")
+
+
 def bounds(df: DataFrame, col: str) -> tuple:
     """(min, max) of a column, one row to the driver."""
     r = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()

@@ -58,6 +58,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("conv_id", L), ("turn", L), ("role", S), ("text", S)),
 }
 
+SCHEMAS["office_flows"] = SCHEMAS["flows"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["logons", "social_edges", "shipments", "flows", "grn_edges", "subjects", "samples",
+TABLES = ["logons", "social_edges", "shipments", "flows", "office_flows", "grn_edges", "subjects", "samples",
           "clade_abundance", "expression", "regulatory_links", "compounds", "bench_timings",
           "documents", "pages", "benchmark", "labels", "conversations"]
 

@@ -193,3 +193,22 @@ def test_token_encoding(spark, root):
 def test_quality_classifier(spark, root):
     acc = dc.quality_classifier_accuracy(spark, root).first()
     assert acc.n > 0 and acc.accuracy >= acc.majority - 0.05
+
+
+def test_blank_lines_collapse(spark):
+    import re
+
+    from strata.operators.text import collapse_blank_lines
+
+    def plain(text):
+        out = []
+        for line in text.split("\n"):
+            blank = re.fullmatch(r"\s*", line) is not None
+            if not (blank and out and out[-1] == ""):
+                out.append("" if blank else line)
+        return "\n".join(out)
+
+    texts = ["", "\n", "\n\n", "a", "a\n", "a\n\n\n  b ", "\n \n\ta\r\n \u3000\n\nb\n\n", " \n\n\na\nb\n \nc", "  ", "\na", "a\n\u00a0" * 9]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
+    got = rows.select("text", collapse_blank_lines(rows.text).alias("new")).collect()
+    assert [r.new for r in got] == [*map(plain, texts), None]
