@@ -128,67 +128,64 @@ class Page(HTMLParser):
                 weight, at = weight * 0.8, parent
         return out
 
-    def below(self, path: str) -> list[str]:
-        """Blocks in the containers on ``path``, in page order."""
-        inside = [p == path or p.startswith(f"{path}/") for _, p in self.containers]
-        return [text for at, text, _ in self.blocks if inside[at]]
-
-
-def extract(html: str, path: str | None) -> str:
-    """Text below ``path``, or below the page's own best container if it has none there."""
-    page = Page(html)
-    if path and (found := page.below(path)):
-        return "\n".join(found)
-    scores = page.scores()
-    best = max(scores, key=lambda p: (scores[p], p), default="")
-    return "\n".join(page.below(best) if best else [text for _, text, _ in page.blocks])
-
 
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """``(host, path)``: the container path with most votes of each host's
-    pages.  A vote is the best path of a page."""
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """``(page, host, vote, blocks)``: the other columns of each page, its host,
+    the path of its best container, and its text blocks with their paths."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "html")):
-            votes: dict[tuple[str, str], int] = {}
-            for host, raw in zip(batch.column("host").to_pylist(), raw_texts(batch.column("html"))):
-                scores = Page(raw.decode("utf-8", "replace")).scores()
-                if scores:
-                    vote = host, max(scores, key=lambda p: (scores[p], p))
-                    votes[vote] = votes.get(vote, 0) + 1
+            votes, ends, paths, texts = [], [0], [], []
+            for raw in raw_texts(batch.column("html")):
+                page = Page(raw.decode("utf-8", "replace"))
+                scores = page.scores()
+                votes.append(max(scores, key=lambda p: (scores[p], p), default=None))
+                paths += [page.containers[at][1] for at, _, _ in page.blocks]
+                texts += [text for _, text, _ in page.blocks]
+                ends.append(len(texts))
+            blocks = pa.StructArray.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())], ["path", "text"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([h for h, _ in votes], pa.string()), pa.array([p for _, p in votes], pa.string()),
-                 pa.array(votes.values(), pa.int64())], ["host", "path", "votes"])
+                [batch.column("page"), batch.column("host"), pa.array(votes, pa.string()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), blocks)], ["page", "host", "vote", "blocks"])
+
+    page = F.struct(*(c for c in pages.columns if c not in ("html", "text")))
+    raw = pages.select(page.alias("page"), _host(F.col("url")).alias("host"), "html")
+    none = F.lit(None)
+    schema = raw.select("page", "host", none.cast("string").alias("vote"),
+                        none.cast("array<struct<path:string,text:string>>").alias("blocks")).schema
+    return raw.mapInArrow(run, schema)
+
+
+def host_paths(parsed: DataFrame) -> DataFrame:
+    """``(host, path)``: the container path with most votes of each host's pages."""
+    votes = parsed.filter("vote is not null").groupBy("host", F.col("vote").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    return votes.groupBy("host").agg(F.max(F.struct("n", "path")).alias("best")).select("host", "best.path")
 
-    votes = pages.select(_host(F.col("url")).alias("host"), "html").mapInArrow(run, "host string, path string, votes long")
-    total = votes.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    return total.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best")).select("host", "best.path")
+
+def _below(path: str) -> Column:
+    """Blocks in the containers on ``path``, in page order."""
+    inside = F.concat(F.col(path), F.lit("/"))
+    return F.filter("blocks", lambda b: F.concat(b["path"], F.lit("/")).startswith(inside))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text``: the main text, one line a block.
+    """``pages`` with ``text``, the main text with one line a block, instead of ``html``.
 
-    Character references are decoded and white space inside a block becomes one
+    Each page is parsed once.  Its text comes from the containers on its host's
+    path, or from its own best container if it has none there.  Character
+    references are decoded and white space inside a block becomes one
     space.  Null and empty pages, and pages of boilerplate only, have an empty
     text.  Pages without a host in their URL vote together.  A column named
     ``text`` is replaced.
     """
-    paths = cut(host_paths(pages))
-    names = [c for c in pages.columns if c != "text"]
-    joined = pages.select(*names, _host(F.col("url")).alias("_host")).join(
-        paths.select(F.col("host").alias("_host"), F.col("path").alias("_path")), "_host", "left").select(*names, "_path")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "html")):
-            texts = [extract(raw.decode("utf-8", "replace"), p) for raw, p in
-                     zip(raw_texts(batch.column("html")), batch.column("_path").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(texts, pa.string())], [*names, "text"])
-
-    schema = pages.select(*names, F.lit("").alias("text")).schema
-    return joined.mapInArrow(run, schema)
+    parsed = cut(parse_pages(pages))
+    placed = parsed.join(cut(host_paths(parsed)), "host", "left")
+    shown = (F.when(F.size(_below("path")) > 0, _below("path"))
+              .when(F.col("vote").isNotNull(), _below("vote")).otherwise(F.col("blocks")))
+    return placed.select("page.*", F.array_join(shown["text"], "\n").alias("text"))
 
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
