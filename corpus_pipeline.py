@@ -14,7 +14,7 @@ from strata.llm.decontamination import remove_benchmark
 from strata.llm.near_duplicates import drop_near_duplicates
 from strata.llm.personal_data import mask_personal_data
 from strata.llm.quality_ranking import fit_quality, keep_good
-from strata.llm.source_mixing import mix_sources
+from strata.llm.source_mixing import mixed_documents
 from strata.session import cut
 from strata.sources.tables import read_table
 
@@ -40,8 +40,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """How many words the mix takes from every document that is left."""
-    return mix_sources(docs).select("doc_id", "source", "size", "source_size", "target", "taken")
+    """Keep the documents of the mix, with the number of words it takes from each."""
+    return mixed_documents(docs)
 
 
 STAGES = [

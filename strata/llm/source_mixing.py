@@ -139,6 +139,7 @@ def _fly(rows: DataFrame) -> DataFrame:
 
 def balanced_draw(rows: DataFrame, block: int = BLOCK) -> DataFrame:
     """``(id, source, size, p)`` with every probability ``p`` moved to 0 or 1.
+    Further columns stay with their rows.
 
     Per source the drawn sizes add up to the expected total but for the
     landing, whose error is a few words where sizes vary.  Draws depend on
@@ -153,7 +154,7 @@ def balanced_draw(rows: DataFrame, block: int = BLOCK) -> DataFrame:
         most = groups.agg(F.max("blocks")).first()[0] or 0
         spread = F.pmod(F.xxhash64(F.lit(salt), "h"), F.col("blocks"))
         placed = (rows.join(groups.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
-                      .select("id", "source", "size", "p", "h", "blocks", spread.alias("block")))
+                      .select(*rows.columns, "blocks", spread.alias("block")))
         moved = cut(_fly(placed).drop("block", "blocks"))
         if most <= 1:
             return _union([*done, moved]).drop("h")
@@ -178,19 +179,41 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     texts and texts without words have size 0 and are taken 0 words.  Rows
     without a source form a source of their own.
     """
-    sized = cut(docs.select(F.col(id_col).alias("id"), "source", word_count(F.col("text")).alias("size")))
+    sized = docs.select(F.col(id_col).alias("id"), "source", word_count(F.col("text")).alias("size"))
+    return _taken(cut(sized), weights, most).withColumnRenamed("id", id_col)
+
+
+def _taken(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """``(id, source, size)`` with ``source_size``, ``target`` and ``taken``.
+    Further columns stay with their rows."""
     sources = cut(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most))
     facts = sources.select(F.col("source").alias("_s"), "source_size", "target",
                            F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                             .otherwise(0.0).alias("f"))
     rates = facts.select("_s", F.least(F.floor(F.col("f") + EPS), F.lit(most)).alias("whole"), "f")
     rows = (sized.join(rates, F.col("source").eqNullSafe(F.col("_s")))
-                 .select("id", "source", "size", F.greatest(F.col("f") - F.col("whole"), F.lit(0.0)).alias("p")))
+                 .select(*sized.columns, F.greatest(F.col("f") - F.col("whole"), F.lit(0.0)).alias("p")))
     drawn = balanced_draw(rows)
     out = drawn.join(facts, F.col("source").eqNullSafe(F.col("_s")))
     copies = F.least(F.floor(F.col("f") + EPS), F.lit(most)) + F.col("p")
-    return out.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                      (F.col("size") * copies).cast("long").alias("taken"))
+    return out.select(*sized.columns, "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
+                    id_col: str = "doc_id") -> DataFrame:
+    """The documents of the mix with all their columns, and ``size``,
+    ``source_size``, ``target`` and ``taken`` as in ``mix_sources``.
+
+    Documents of which the mix takes no words are left out; those without
+    words stay.  Every row is drawn for itself, also where ids repeat or are
+    null.  The new columns replace columns of the same name.
+    """
+    added = ["size", "source_size", "target", "taken"]
+    rows = cut(docs.drop(*added).withColumn("_row", F.monotonically_increasing_id()))
+    # Only equal documents share an id here, so the draw does not depend on the order of rows.
+    sized = cut(rows.select(F.xxhash64(id_col, "text").alias("id"), "source", word_count(F.col("text")).alias("size"), "_row"))
+    drawn = _taken(sized, weights, most).filter("taken > 0 or size = 0").select("_row", *added)
+    return rows.join(drawn, "_row").drop("_row")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

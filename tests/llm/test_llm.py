@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (code_search, decontamination, language_model, main_text, near_duplicates, personal_data,
                         quality_ranking, source_mixing, toxicity, warc)
 
@@ -116,6 +117,20 @@ def test_mix_reaches_targets(spark):
     assert sorted(map(str, rows)) == sorted(map(str, source_mixing.mix_sources(docs.repartition(3)).collect()))
 
 
+def test_mixed_documents_keep_texts_of_repeated_ids(spark):
+    rng = random.Random(8)
+    texts = [None, "", *(prose(rng, rng.choice((5, 40))) for _ in range(300))]
+    docs = documents(spark, texts, lambda i: "abc"[min(i % 9, 2)]).withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 1))
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "size", "source_size", "target", "taken"]
+    rows, left = mixed.collect(), Counter(map(tuple, docs.collect()))
+    assert not Counter(tuple(r)[:5] for r in rows) - left and len(rows) < len(texts)
+    assert all(r["taken"] > 0 or r["size"] == 0 for r in rows) and sum(r["size"] == 0 for r in rows) == 2
+    for source, target in {(r["source"], r["target"]) for r in rows}:
+        assert sum(r["taken"] for r in rows if r["source"] == source) == pytest.approx(target, rel=0.02)
+    assert sorted(map(str, rows)) == sorted(map(str, corpus_pipeline.mix(spark, docs.repartition(3), "").collect()))
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é WARC/1.1\r\n\r\n</p>" * 100
     pages = spark.createDataFrame([(1, "http://a/1", long), (2, "http://a/2", long), (3, None, None), (4, "http://b/ x", "short"),
