@@ -3,10 +3,10 @@
 Four formats are known: e-mail addresses, IPv4 addresses, payment cards and
 phone numbers.  They seed a search for identifiers without a known format,
 such as account numbers or access keys.  Every token with a digit or an at
-sign is an instance, and the word before it is a pattern.  Patterns that lead
-to known identifiers make their other instances likelier identifiers, and
-these in turn support further patterns.  After a few rounds, the instances
-of high-confidence patterns are reported too.
+sign is an instance, and the word before it is a pattern.  Where most instances
+of a pattern are known identifiers, the others count as identifiers too, and
+these in turn support further patterns.  Once no pattern is added, the
+instances of the patterns found are reported.
 
 Everything is a DataFrame expression; matches keep their positions by adding
 up the lengths of the text between and inside them.
@@ -33,8 +33,8 @@ INSTANCE = r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S{6,}+"
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "context"
 
-#: Rounds of scoring; confidence and distinct instances that a pattern needs.
-ROUNDS, CONFIDENCE, SUPPORT = 4, 0.5, 5
+#: Share of identifiers and distinct instances that a pattern needs.
+CONFIDENCE, SUPPORT = 0.5, 5
 
 
 def _only_digits(match: Column) -> Column:
@@ -117,21 +117,24 @@ def _instances(docs: DataFrame) -> DataFrame:
 
 
 def confident_patterns(instances: DataFrame) -> DataFrame:
-    """Score the graph of patterns and instances in rounds.
+    """``(pattern)``: patterns whose distinct instances are mostly identifiers.
 
-    A seed scores 1.  A pattern scores the mean of its distinct instances, and
-    another instance the mean of its patterns.
+    An instance is an identifier if it is a seed or stands after a pattern that
+    was found before.  A pattern is thus judged by seeds and by other patterns
+    only, never by its own instances, however many rounds there are.
     """
     edges = cut(instances.filter("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
-    score = edges.groupBy("instance").agg(F.max("seed").cast("double").alias("s"), F.max("seed").alias("fixed"))
-    for _ in range(ROUNDS):
-        score = cut(score)
-        patterns = cut(edges.join(score, "instance").groupBy("pattern").agg(
-            F.avg("s").alias("c"), F.count(F.lit(1)).alias("n")))
-        raised = edges.join(patterns, "pattern").groupBy("instance").agg(F.avg("c").alias("c"))
-        score = score.join(raised, "instance").select(
-            "instance", F.when(F.col("fixed"), 1.0).otherwise(F.col("c")).alias("s"), "fixed")
-    return patterns.filter((F.col("c") >= CONFIDENCE) & (F.col("n") >= SUPPORT)).select("pattern")
+    known = cut(edges.filter("seed").select("instance").distinct())
+    before = 0
+    while True:
+        judged = edges.join(known.withColumn("known", F.lit(1.0)), "instance", "left").groupBy("pattern").agg(
+            F.avg(F.coalesce("known", F.lit(0.0))).alias("c"), F.count(F.lit(1)).alias("n"))
+        patterns = cut(judged.filter((F.col("c") >= CONFIDENCE) & (F.col("n") >= SUPPORT)).select("pattern"))
+        found = patterns.count()
+        if found == before:  # patterns are only ever added
+            return patterns
+        before = found
+        known = cut(known.union(edges.join(patterns, "pattern").select("instance")).distinct())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

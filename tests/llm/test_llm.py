@@ -103,6 +103,19 @@ def test_context_finds_unseen_identifiers(spark):
     assert found[12] == 1 and found[13] == 0
 
 
+def test_context_needs_mostly_identifiers(spark):
+    # Invented addresses and numbers: both words lead to an address in a fifth of the cases.
+    ends = [f"user{i}@mail.example" if i % 5 == 0 else f"part-{i:05}" for i in range(40)]
+    few = [f"{word} {end} today" for word in ("the", "of") for end in ends]
+    # After "id" stand numbers that "account" leads to as well, and a new one.
+    chain = [f"account {'me%d@mail.example' % i if i < 8 else 'acct-%05d' % i} today" for i in range(14)]
+    chain += [f"id acct-{i:05} today" for i in range(8, 15)]
+    docs = documents(spark, few + chain)
+    found = {r["doc_id"]: len(r["context"]) for r in personal_data.find_personal_data(docs).collect()}
+    assert not any(found[i] for i in range(len(few)))
+    assert all(found[i] for i in range(len(few) + 8, len(few + chain)))
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(4)
     texts = [*ODD, *(prose(rng, rng.choice((5, 40, 300))) for _ in range(600))]
