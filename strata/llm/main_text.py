@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,26 +27,52 @@ from strata.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-#: Elements and names of classes, ids and roles that are never main text.
-SKIPPED = frozenset("script style noscript template head nav aside footer form iframe svg canvas object button select textarea "
-                    "dialog menu".split())
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|side-?bar|footer|masthead|comments?|replies|disqus|related|share|social|widget|"
-    r"site-header|page-header|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+#: Elements whose text is never shown as text, and those that are main text only in an article inside them.
+NO_TEXT = frozenset("script style noscript template head iframe svg canvas object button select textarea".split())
+BESIDE = frozenset("nav aside footer dialog menu".split())
+#: Names of boilerplate, alone or joined with words that say nothing else.  Others, such as "has-sidebar", are layout.
+_NAME = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|nav\w*|menu|"
+         r"breadcrumbs?|side-?bar|footer|masthead|comments?|replies|disqus|related|share|social|widget|complementary|contentinfo|"
+         r"search|(?:site|page)-header)")
+_PLAIN = (r"(?:site|page|top|bottom|left|right|primary|secondary|main|global|box|bar|area|list|links?|items?|buttons?|icons?|form|"
+          r"block|inner|section|container|holder|message|text|title|body|posts?|articles?|media|[0-9]+)")
+BOILERPLATE = re.compile(rf"(?:^|\s)(?:{_PLAIN}[_-]+)*{_NAME}(?:[_-]+(?:{_NAME}|{_PLAIN}))*(?:$|\s)", re.I)
+#: What text inside boilerplate counts for when pages vote.
+PENALTY = 0.1
 CONTAINERS = frozenset("body main article section div td".split())
 #: Elements that a new one of these closes if it is still open.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+@lru_cache(10_000)
+def _is_boilerplate(names: str) -> bool:
+    return bool(BOILERPLATE.search(names))
+
+
+class Container(NamedTuple):
+    """An element around text.  Its path marks boilerplate by an exclamation
+    mark; ``border`` is the length of the path up to the last mark, and
+    ``marks`` counts those since the last article."""
+    parent: int = -1
+    path: str = ""
+    tag: str = ""
+    border: int = 0
+    marks: int = 0
+
+    @property
+    def is_border(self) -> bool:
+        """Whether containers further out leave this one's text out."""
+        return self.border == len(self.path)
+
+
 class Page(HTMLParser):
-    """Text blocks of a page with the path of containers around each."""
+    """Text blocks of a page with the container around each."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, skipped, container
-        self.containers: list[tuple[int, str]] = [(-1, "")]  # parent, path
+        self.open: list[tuple[str, int, int]] = []  # tag, skipped (1: up to an article, 2: wholly), container
+        self.containers = [Container()]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
         self.text: list[str] = []
         self.linked, self.in_link = 0, 0
@@ -55,8 +83,8 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
 
-    def _here(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _here(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (0, 0)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -81,17 +109,30 @@ class Page(HTMLParser):
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "aria-hidden") or k == "hidden"}
         hidden = "hidden" in named or named.get("aria-hidden") == "true"
         names = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-        inside = "article" in self.containers[parent][1] or "main" in self.containers[parent][1]
-        skipped = (skipped or hidden or tag in SKIPPED or tag == "header" and not inside
-                   or tag not in ("html", "body", "article", "main") and bool(names.strip() and BOILERPLATE.search(names)))
-        if tag in CONTAINERS:
-            kind = re.sub(r"\d+", "0", ".".join([tag, *sorted(named.get("class", "").lower().split())]))
-            self.containers.append((parent, f"{self.containers[parent][1]}/{kind}"))
+        around = self.containers[parent]
+        boilerplate = tag not in ("html", "body") and bool(names.strip()) and _is_boilerplate(names)
+        # Comments can be articles too, so one named as boilerplate inside boilerplate is no new start.
+        starts = tag in ("article", "main") and skipped < 2 and not (boilerplate and (skipped or around.marks))
+        marked = starts and skipped == 1
+        if hidden or tag in NO_TEXT:
+            skipped = 2
+        elif starts:
+            skipped = 0
+        elif (tag in BESIDE or tag == "header" and not ("article" in around.path or "main" in around.path)
+              or boilerplate and tag in INLINE):
+            skipped = max(skipped, 1)
+        else:
+            marked = boilerplate or tag == "form"
+        if tag in CONTAINERS or marked:
+            kind = re.sub(r"\d+", "0", ".".join([tag, *sorted(named.get("class", "").lower().split())])).replace("/", "|")
+            path = f"{around.path}/{'!' * marked}{kind}"
+            self.containers.append(Container(parent, path, tag, len(path) if marked else around.border,
+                                             0 if starts else around.marks + marked))
             parent = len(self.containers) - 1
         self.in_link += tag == "a"
         self.open.append((tag, skipped, parent))
 
-    def _block_ancestors(self) -> list[tuple[str, bool, int]]:
+    def _block_ancestors(self) -> list[tuple[str, int, int]]:
         """The innermost block element and the inline ones inside it."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] not in INLINE:
@@ -117,15 +158,23 @@ class Page(HTMLParser):
 
     def scores(self) -> dict[str, float]:
         """Running text below each container path.  An outer container gets less,
-        so that the tightest one around the text wins; articles get more."""
-        out: dict[str, float] = {}
+        so that the tightest one around the text wins; articles get more, and
+        containers inside boilerplate little.  Text that stands in boilerplate
+        itself doesn't count."""
+        own: dict[int, int] = {}
         for at, text, linked in self.blocks:
-            weight = max(len(text) - 2 * linked, 0)
-            while at > 0:
-                parent, path = self.containers[at]
-                tag = path.rpartition("/")[2].partition(".")[0]
-                out[path] = out.get(path, 0.0) + weight * (2.0 if tag in ("article", "main") else 1.0)
-                weight, at = weight * 0.8, parent
+            own[at] = own.get(at, 0) + max(len(text) - 2 * linked, 0)
+        out: dict[str, float] = {}
+        for at, weight in own.items():
+            box = self.containers[at]
+            if box.is_border and box.marks:
+                continue
+            while box.parent >= 0:
+                worth = (2.0 if box.tag in ("article", "main") else 1.0) * PENALTY ** box.marks
+                out[box.path] = out.get(box.path, 0.0) + weight * worth
+                if box.is_border:
+                    break
+                weight, box = weight * 0.8, self.containers[box.parent]
         return out
 
 
@@ -138,15 +187,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     the path of its best container, and its text blocks with their paths."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "html")):
-            votes, ends, paths, texts = [], [0], [], []
+            votes, ends, paths, borders, texts = [], [0], [], [], []
             for raw in raw_texts(batch.column("html")):
                 page = Page(raw.decode("utf-8", "replace"))
                 scores = page.scores()
                 votes.append(max(scores, key=lambda p: (scores[p], p), default=None))
-                paths += [page.containers[at][1] for at, _, _ in page.blocks]
+                paths += [page.containers[at].path for at, _, _ in page.blocks]
+                borders += [page.containers[at].border for at, _, _ in page.blocks]
                 texts += [text for _, text, _ in page.blocks]
                 ends.append(len(texts))
-            blocks = pa.StructArray.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())], ["path", "text"])
+            blocks = pa.StructArray.from_arrays([pa.array(paths, pa.string()), pa.array(borders, pa.int32()),
+                                                 pa.array(texts, pa.string())], ["path", "border", "text"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page"), batch.column("host"), pa.array(votes, pa.string()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), blocks)], ["page", "host", "vote", "blocks"])
@@ -155,7 +206,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     raw = pages.select(page.alias("page"), _host(F.col("url")).alias("host"), "html")
     none = F.lit(None)
     schema = raw.select("page", "host", none.cast("string").alias("vote"),
-                        none.cast("array<struct<path:string,text:string>>").alias("blocks")).schema
+                        none.cast("array<struct<path:string,border:int,text:string>>").alias("blocks")).schema
     return raw.mapInArrow(run, schema)
 
 
@@ -166,9 +217,10 @@ def host_paths(parsed: DataFrame) -> DataFrame:
 
 
 def _below(path: str) -> Column:
-    """Blocks in the containers on ``path``, in page order."""
+    """Blocks in the containers on ``path`` but not in boilerplate inside them,
+    in page order."""
     inside = F.concat(F.col(path), F.lit("/"))
-    return F.filter("blocks", lambda b: F.concat(b["path"], F.lit("/")).startswith(inside))
+    return F.filter("blocks", lambda b: F.concat(b["path"], F.lit("/")).startswith(inside) & (b["border"] <= F.length(path)))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -177,14 +229,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Each page is parsed once.  Its text comes from the containers on its host's
     path, or from its own best container if it has none there.  Character
     references are decoded and white space inside a block becomes one
-    space.  Null and empty pages, and pages of boilerplate only, have an empty
-    text.  Pages without a host in their URL vote together.  A column named
+    space.  Null and empty pages, and pages whose text stands in boilerplate
+    itself, have an empty text.  Pages without a host in their URL vote together.  A column named
     ``text`` is replaced.
     """
     parsed = cut(parse_pages(pages))
     placed = parsed.join(cut(host_paths(parsed)), "host", "left")
     shown = (F.when(F.size(_below("path")) > 0, _below("path"))
-              .when(F.col("vote").isNotNull(), _below("vote")).otherwise(F.col("blocks")))
+              .when(F.col("vote").isNotNull(), _below("vote")).otherwise(F.filter("blocks", lambda b: b["border"] == 0)))
     return placed.select("page.*", F.array_join(shown["text"], "\n").alias("text"))
 
 

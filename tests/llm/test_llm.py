@@ -167,6 +167,21 @@ def test_main_text_leaves_boilerplate(spark):
     assert got == {1: "T & t\none bold two\nthree link", 2: "", 3: "", 4: "plain"}
 
 
+def test_main_text_inside_wrappers(spark):
+    # Pages made up for this test, one host each.
+    text = "<h1>Title</h1><p>Some running text of the page.</p>"
+    more = '<section id="related-work"><p>Earlier work.</p></section><div class="related-posts">R</div><form>Mail</form>'
+    side = '<div class="sidebar"><p>Side</p></div><div id="comments"><article class="comment-body">No!</article></div>'
+    bodies = [f"<form><article>{text}{more}</article></form>", f"<form><div class=a>{text}{more}</div>{side}</form>",
+              *(f'<div class="{c}"><article>{text}{more}</article>{side}</div>'
+                for c in ("content-sidebar-wrap", "with-sidebar", "has-sidebar", "sidebar")),
+              f'<div class="has-sidebar"><div class="w-1/2">{text}{more}</div>{side}</div>', '<div class="ad">A</div><nav>N</nav>']
+    pages = spark.createDataFrame([(i, f"http://h{i}/", f"<body>{b}<footer>F</footer>") for i, b in enumerate(bodies)],
+                                  "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.main_texts(pages).collect()}
+    assert got == {i: "Title\nSome running text of the page.\nEarlier work." for i in range(7)} | {7: ""}
+
+
 def test_code_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = rng.integers(-2**63, 2**63, 300)
