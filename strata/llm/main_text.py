@@ -3,8 +3,9 @@
 Pages of one host share a layout.  Each page scores its containers by how
 much running text they hold outside links and boilerplate, and votes for the
 generalised path of the best one: tags and classes from the root, with digits
-made alike.  Votes are added up per host, and every page is then
-extracted from the container on its host's winning path.
+made alike.  Votes are added up per host.  The winning path is widened to the
+outermost container that adds more than links, such as a heading or a lead,
+and every page of the host is extracted from there.
 """
 
 from __future__ import annotations
@@ -178,20 +179,46 @@ class Page(HTMLParser):
         return out
 
 
+    def around(self, path: str) -> list[dict[str, str | int]]:
+        """Containers around ``path``, from the inside out, up to an article or
+        boilerplate: the characters that each adds to the one inside it, and those in links."""
+        def held(path: str) -> tuple[int, int]:
+            inside = [(len(text), linked) for at, text, linked in self.blocks if self.containers[at].border <= len(path)
+                      and f"{self.containers[at].path}/".startswith(f"{path}/")]
+            return sum(n for n, _ in inside), sum(n for _, n in inside)
+
+        out = []
+        box = next(c for c in self.containers if c.path == path)
+        if box.tag in ("article", "main"):
+            return out
+        chars, links = held(path)
+        while box.tag not in ("article", "main") and not box.is_border and box.parent > 0:
+            box = self.containers[box.parent]
+            more, linked = held(box.path)
+            if more > chars:
+                out.append({"path": box.path, "more": more - chars, "linked": linked - links})
+                chars, links = more, linked
+        return out
+
+
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``(page, host, vote, blocks)``: the other columns of each page, its host,
-    the path of its best container, and its text blocks with their paths."""
+    """``(page, host, vote, around, blocks)``: the other columns of each page, its
+    host, the path of its best container, what containers around that one add,
+    and its text blocks with their paths."""
+    wider = pa.list_(pa.struct([("path", pa.string()), ("more", pa.int64()), ("linked", pa.int64())]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "html")):
-            votes, ends, paths, borders, texts = [], [0], [], [], []
+            votes, around, ends, paths, borders, texts = [], [], [0], [], [], []
             for raw in raw_texts(batch.column("html")):
                 page = Page(raw.decode("utf-8", "replace"))
                 scores = page.scores()
                 votes.append(max(scores, key=lambda p: (scores[p], p), default=None))
+                around.append(page.around(votes[-1]) if votes[-1] else [])
                 paths += [page.containers[at].path for at, _, _ in page.blocks]
                 borders += [page.containers[at].border for at, _, _ in page.blocks]
                 texts += [text for _, text, _ in page.blocks]
@@ -199,21 +226,27 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             blocks = pa.StructArray.from_arrays([pa.array(paths, pa.string()), pa.array(borders, pa.int32()),
                                                  pa.array(texts, pa.string())], ["path", "border", "text"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page"), batch.column("host"), pa.array(votes, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), blocks)], ["page", "host", "vote", "blocks"])
+                [batch.column("page"), batch.column("host"), pa.array(votes, pa.string()), pa.array(around, wider),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), blocks)], ["page", "host", "vote", "around", "blocks"])
 
     page = F.struct(*(c for c in pages.columns if c not in ("html", "text")))
     raw = pages.select(page.alias("page"), _host(F.col("url")).alias("host"), "html")
     none = F.lit(None)
     schema = raw.select("page", "host", none.cast("string").alias("vote"),
+                        none.cast("array<struct<path:string,more:long,linked:long>>").alias("around"),
                         none.cast("array<struct<path:string,border:int,text:string>>").alias("blocks")).schema
     return raw.mapInArrow(run, schema)
 
 
 def host_paths(parsed: DataFrame) -> DataFrame:
-    """``(host, path)``: the container path with most votes of each host's pages."""
+    """``(host, path)``: the container path with most votes of each host's pages,
+    widened to the outermost one that adds more there than mostly links."""
     votes = parsed.filter("vote is not null").groupBy("host", F.col("vote").alias("path")).agg(F.count(F.lit(1)).alias("n"))
-    return votes.groupBy("host").agg(F.max(F.struct("n", "path")).alias("best")).select("host", "best.path")
+    best = votes.groupBy("host").agg(F.max(F.struct("n", "path")).alias("best")).select("host", F.col("best.path").alias("vote"))
+    added = (parsed.select("host", "vote", F.explode("around").alias("a")).groupBy("host", "vote", F.col("a.path").alias("wide"))
+                   .agg(F.sum("a.more").alias("more"), F.sum("a.linked").alias("linked")).filter("2 * linked <= more"))
+    widest = added.groupBy("host", "vote").agg(F.min(F.struct(F.length("wide").alias("n"), "wide")).alias("w"))
+    return best.join(widest, ["host", "vote"], "left").select("host", F.coalesce("w.wide", "vote").alias("path"))
 
 
 def _below(path: str) -> Column:
@@ -234,7 +267,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     ``text`` is replaced.
     """
     parsed = cut(parse_pages(pages))
-    placed = parsed.join(cut(host_paths(parsed)), "host", "left")
+    widest = F.get(F.reverse(F.filter("around", lambda a: 2 * a["linked"] <= a["more"])), F.lit(0))["path"]
+    placed = parsed.join(cut(host_paths(parsed)), "host", "left").withColumn("vote", F.coalesce(widest, "vote"))
     shown = (F.when(F.size(_below("path")) > 0, _below("path"))
               .when(F.col("vote").isNotNull(), _below("vote")).otherwise(F.filter("blocks", lambda b: b["border"] == 0)))
     return placed.select("page.*", F.array_join(shown["text"], "\n").alias("text"))

@@ -182,6 +182,17 @@ def test_main_text_inside_wrappers(spark):
     assert got == {i: "Title\nSome running text of the page.\nEarlier work." for i in range(7)} | {7: ""}
 
 
+def test_main_text_keeps_heading_and_lead_beside_the_body(spark):
+    # Pages made up for this test: only some have a lead, and one has no body.
+    body, links = "Some running text. " * 60, '<div class="top"><a href="/a">Home</a> <a href="/b">News of today</a></div>'
+    parts = [("Heading of the page", "A short lead." if i % 3 == 0 else "", body.strip() if i else "") for i in range(7)]
+    pages = spark.createDataFrame([(i, "http://a/", f'<body>{links}<div class="post"><div class="head"><h1>{h}</h1></div>'
+                                    f'<div class="lead">{lead}</div><div class="entry-content"><p>{b}</p></div></div>')
+                                   for i, (h, lead, b) in enumerate(parts)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.main_texts(pages).collect()}
+    assert got == {i: "\n".join(filter(None, p)) for i, p in enumerate(parts)}
+
+
 def test_code_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     codes = rng.integers(-2**63, 2**63, 300)
