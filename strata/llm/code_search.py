@@ -25,6 +25,8 @@ BITS, SEGMENT = 64, 16
 SEGMENTS = BITS // SEGMENT
 #: Neighbours of a query.
 K = 10
+#: Largest index, in rows of four numbers, that every executor gets a copy of.
+BROADCAST_ROWS = 1_000_000
 _VALUES = np.arange(1 << SEGMENT)
 _WEIGHT = np.array([v.bit_count() for v in range(1 << SEGMENT)])
 
@@ -64,6 +66,8 @@ def nearest_neighbors(codes: DataFrame, queries: DataFrame, k: int = K) -> DataF
                                             F.count(F.lit(1)).alias("n")))
     queries = cut(queries.filter("id is not null and code is not null").select("id", "code").distinct())
     index = cut(_segments(entries.select("code", F.col("ids")[0].alias("first")), "v"))
+    # Probes are many more than they look to the planner, so it must not broadcast them.
+    held = F.broadcast(index) if index.count() <= BROADCAST_ROWS else index.hint("merge")
     left = cut(queries.select("code").distinct())
     total = entries.agg(F.sum("n")).first()[0] or 0
     need = min(k + 1, total)
@@ -75,11 +79,14 @@ def nearest_neighbors(codes: DataFrame, queries: DataFrame, k: int = K) -> DataF
         ring = F.lit(_VALUES[_WEIGHT == radius].astype(np.int32))
         probes = (_segments(left, "u").withColumn("mask", F.explode(ring))
                   .select(F.col("code").alias("q"), "s", F.col("u").bitwiseXOR(F.col("mask")).alias("v")))
-        distance = F.bit_count(F.col("q").bitwiseXOR(F.col("code")))
-        new = probes.join(index, ["s", "v"]).select("q", "code", "first", distance.alias("d"))
+        met = probes.join(held, ["s", "v"]).withColumn("x", F.col("q").bitwiseXOR(F.col("code")))
+        # A pair of codes counts once: in the nearest of its segments, the first one on ties.
+        near = F.array(*(F.bit_count(_segment(F.col("x"), i)) for i in range(SEGMENTS)))
+        met = met.filter((F.array_min(near) == radius) & (F.array_position(near, radius) == F.col("s") + 1))
+        new = met.select("q", "code", "first", F.bit_count("x").alias("d"))
         seen = new if found is None else new.unionByName(found)
         # By distance and smallest id, the k + 1 nearest codes hold the k + 1 nearest rows.
-        best = (seen.distinct().withColumn("r", F.row_number().over(nearest)).filter(F.col("r") <= k + 1).drop("r"))
+        best = seen.withColumn("r", F.row_number().over(nearest)).filter(F.col("r") <= k + 1).drop("r")
         found = cut(best)
         bound = SEGMENTS * (radius + 1) - 1
         inside = (found.filter(F.col("d") <= bound).join(entries.select("code", "n"), "code")

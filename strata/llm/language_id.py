@@ -194,7 +194,8 @@ def _sample(docs: DataFrame) -> DataFrame:
     """``(text, lang, check)``: about ``SAMPLE_BYTES`` of text in each language,
     drawn by a hash of the rows; ``check`` marks the part for the calibration."""
     docs = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    shares = docs.groupBy("lang").agg((F.lit(SAMPLE_BYTES) / F.sum(F.octet_length("text") + 1)).alias("share"))
+    # Written first, so that Spark knows the size of this table and need not shuffle texts by language.
+    shares = cut(docs.groupBy("lang").agg((F.lit(SAMPLE_BYTES) / F.sum(F.octet_length("text") + 1)).alias("share")))
     row = [F.col("doc_id"), F.xxhash64("text")]
     return (docs.join(shares, "lang").filter(hash_unit(13, *row) < F.col("share"))
                 .select("text", "lang", (hash_unit(14, *row) < CHECKED).alias("check")))
