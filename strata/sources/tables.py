@@ -45,6 +45,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("probe", S), ("chrom", S), ("symbol", S), ("subject", S), ("value", D)),
     "regulatory_links": _schema(
         ("kind", S), ("source", S), ("target", S), ("weight", D)),
+    "cohort_motifs": _schema(("cohort", S), ("tf", S), ("gene", S), ("score", D)),
     "compounds": _schema(("num", L), ("name", S), ("smiles", S), ("p_np", I)),
     "bench_timings": _schema(
         ("dataset", S), ("variant", S), ("stage", S), ("rep", I), ("n_rows", L),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["logons", "social_edges", "shipments", "flows", "office_flows", "grn_edges", "subjects", "samples",
-          "clade_abundance", "expression", "regulatory_links", "compounds", "bench_timings",
+          "clade_abundance", "expression", "regulatory_links", "cohort_motifs", "compounds", "bench_timings",
           "documents", "pages", "benchmark", "labels", "conversations"]
 
 

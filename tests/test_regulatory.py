@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from strata.operators import blockmatrix as bm
 from strata.plans import regulatory as rg
@@ -39,7 +40,9 @@ def test_block_ops_match_numpy(spark):
         np.testing.assert_allclose(t[k], x[k].T, atol=1e-12)
 
 
-def test_message_passing_matches_direct_iteration(spark):
+@pytest.mark.parametrize("one_task", [0, 100])
+def test_message_passing_matches_direct_iteration(spark, monkeypatch, one_task):
+    monkeypatch.setattr(rg, "ONE_TASK", one_task)
     rng = np.random.default_rng(11)
     n_tf, n_gene = 6, 9
     # Made-up prior, interactions and expression for two groups.
