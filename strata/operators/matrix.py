@@ -23,7 +23,7 @@ def dense_rows(long: DataFrame, row: str, col: str, value: str, by: list[str] |
     by = by or []
     index = col_index if col_index is not None else with_row_id(long.select(col).distinct(), [col], "_j")
     n = index.count()
-    cells = long.join(F.broadcast(index) if n <= 1_000_000 else index, col)
+    cells = long.join(index, col)
     per = cells.groupBy(*by, row).agg(F.map_from_entries(F.collect_list(F.struct("_j", value))).alias("_m"))
     vec = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")),
                       lambda j: F.coalesce(F.col("_m")[j], F.lit(float("nan"))))

@@ -7,15 +7,14 @@ map-side partial results and none windows over the user.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import features as fe
 from strata.operators.frames import sample_exact
-from strata.session import scratch_path
+from strata.operators.topics import fit_topics
+from strata.session import cut, scratch_path
 from strata.sources import read_table, with_file_position, write_partitioned
 from strata.streaming import latest_rows, run_changelog, shifted_seconds, stream_table, unshifted_seconds
 
@@ -89,27 +88,21 @@ def log_table_encoding(spark: SparkSession, root: str, model_path: str | None =
     return model.transform(df, keep=["row_no"])
 
 
-def log_topic_encoding(spark: SparkSession, root: str, k: int = 8, seed: int = 3,
-                       model_path: str | None = None) -> DataFrame:
-    """Non-negative topic weights of the distinct process paths and service
-    names, from an online LDA over their character 2-4-grams.
+def log_topic_encoding(spark: SparkSession, root: str, k: int = 8, model_path: str | None = None) -> DataFrame:
+    """``(field, value, topics)``: topic shares of the distinct process paths and service names.
 
-    Only distinct strings are encoded; rows join back on (field, value).
+    Each field has topics of its own, saved below ``model_path`` if given.  Rows of
+    the log join back on (field, value).
     """
-    raw = logons(spark, root)
-    values = raw.select(F.explode(F.array(
-        F.struct(F.lit("process_name").alias("field"), F.col("process_name").alias("value")),
-        F.struct(F.lit("service_name").alias("field"), F.col("service_name").alias("value")))).alias("s")) \
-        .select("s.*").filter(F.col("value").isNotNull()).distinct()
-    grams = values.withColumn("grams", fe.char_ngrams(F.lower("value")))
-    cv = CountVectorizer(inputCol="grams", outputCol="counts", vocabSize=4096, minDF=2.0).fit(grams)
-    counted = cv.transform(grams)
-    lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", featuresCol="counts",
-              topicDistributionCol="topic_vec").fit(counted)
-    if model_path:
-        lda.write().overwrite().save(model_path)
-    from pyspark.ml.functions import vector_to_array
-    return lda.transform(counted).select("field", "value", vector_to_array("topic_vec").alias("topics"))
+    raw, encoded = logons(spark, root), None
+    for field in ("process_name", "service_name"):
+        values = cut(raw.select(F.lit(field).alias("field"), F.col(field).alias("value")).filter("value is not null").distinct())
+        model = fit_topics(values, k)
+        if model_path:
+            model.save(spark, f"{model_path}/{field}")
+        part = model.transform(values)
+        encoded = part if encoded is None else encoded.unionByName(part)
+    return encoded
 
 
 HOURLY_KEYS = ["user", "hour"]
@@ -147,9 +140,11 @@ def hourly_user_result(spark: SparkSession, output: str) -> DataFrame:
     return latest_rows(spark, output, HOURLY_SCHEMA, HOURLY_KEYS)
 
 
-def logon_hourly_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def logon_hourly_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly logons and failures per user, computed by streaming the event
-    log in file order to its end and reading the final hours."""
+    log to its end and reading the final hours.
+
+    By default the finite log is one batch, so no event is late whatever the order of the files."""
     base = scratch_path(spark, "logon-hourly-stream")
     run_hourly_user_stream(stream_table(spark, root, "logons", max_files_per_trigger),
                            f"{base}/changes", f"{base}/checkpoint")

@@ -27,7 +27,7 @@ def species_rows(profile: DataFrame) -> DataFrame:
     return (profile.filter(F.col("abundance").isNotNull())
                    .filter((F.size(levels) == 7) & F.get(levels, 6).startswith("s__"))
                    .distinct()
-                   .select("sample", F.substring(F.get(levels, 6), 4, 1 << 20).alias("species"),
+                   .select("sample", F.regexp_replace(F.get(levels, 6), "^s__", "").alias("species"),
                            "abundance"))
 
 
@@ -63,7 +63,7 @@ def visit_profiles(spark: SparkSession, root: str) -> DataFrame:
     axis = with_row_id(dom.select("species").distinct(), ["species"], "i")
     n = axis.count()
     cells = (dom.groupBy("subject", "visit", "species").agg(F.avg("abundance").alias("v"))
-                .join(F.broadcast(axis) if n < 100_000 else axis, "species"))
+                .join(axis, "species"))
     per = cells.groupBy("subject", "visit").agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m"))
     profile = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")),
                           lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
