@@ -27,6 +27,8 @@ SEGMENTS = BITS // SEGMENT
 K = 10
 #: Largest index, in rows of four numbers, that every executor gets a copy of.
 BROADCAST_ROWS = 1_000_000
+#: Lookups of a task, about.
+TASK_PROBES = 1_000_000
 _VALUES = np.arange(1 << SEGMENT)
 _WEIGHT = np.array([v.bit_count() for v in range(1 << SEGMENT)])
 
@@ -68,22 +70,24 @@ def nearest_neighbors(codes: DataFrame, queries: DataFrame, k: int = K) -> DataF
     index = cut(_segments(entries.select("code", F.col("ids")[0].alias("first")), "v"))
     # Probes are many more than they look to the planner, so it must not broadcast them.
     held = F.broadcast(index) if index.count() <= BROADCAST_ROWS else index.hint("merge")
-    left = cut(queries.select("code").distinct())
+    # A code further away than ``limit`` can't be among the nearest any more.
+    left = cut(queries.select("code", F.lit(BITS).alias("limit")).distinct())
     total = entries.agg(F.sum("n")).first()[0] or 0
     need = min(k + 1, total)
     nearest = Window.partitionBy("q").orderBy("d", "first")
     done, found = [], None
     for radius in range(SEGMENT + 1):
-        if left.isEmpty():
+        waiting, masks = left.count(), _VALUES[_WEIGHT == radius].astype(np.int32)
+        if not waiting:
             break
-        ring = F.lit(_VALUES[_WEIGHT == radius].astype(np.int32))
-        probes = (_segments(left, "u").withColumn("mask", F.explode(ring))
-                  .select(F.col("code").alias("q"), "s", F.col("u").bitwiseXOR(F.col("mask")).alias("v")))
+        tasks = waiting * SEGMENTS * len(masks) // TASK_PROBES + 1
+        probes = (_segments(left.repartition(tasks, "code"), "u").withColumn("mask", F.explode(F.lit(masks)))
+                  .select(F.col("code").alias("q"), "limit", "s", F.col("u").bitwiseXOR(F.col("mask")).alias("v")))
         met = probes.join(held, ["s", "v"]).withColumn("x", F.col("q").bitwiseXOR(F.col("code")))
         # A pair of codes counts once: in the nearest of its segments, the first one on ties.
         near = F.array(*(F.bit_count(_segment(F.col("x"), i)) for i in range(SEGMENTS)))
         met = met.filter((F.array_min(near) == radius) & (F.array_position(near, radius) == F.col("s") + 1))
-        new = met.select("q", "code", "first", F.bit_count("x").alias("d"))
+        new = met.select("q", "limit", "code", "first", F.bit_count("x").alias("d")).filter("d <= limit").drop("limit")
         seen = new if found is None else new.unionByName(found)
         # By distance and smallest id, the k + 1 nearest codes hold the k + 1 nearest rows.
         best = seen.withColumn("r", F.row_number().over(nearest)).filter(F.col("r") <= k + 1).drop("r")
@@ -94,7 +98,9 @@ def nearest_neighbors(codes: DataFrame, queries: DataFrame, k: int = K) -> DataF
         ended = cut(inside.select("q"))
         done.append(found.join(ended, "q", "left_semi"))
         found = cut(found.join(ended, "q", "left_anti"))
-        left = cut(left.join(ended.withColumnRenamed("q", "code"), "code", "left_anti"))
+        full = found.groupBy(F.col("q").alias("code")).agg(F.max("d").alias("furthest"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > k)
+        left = cut(left.join(ended.withColumnRenamed("q", "code"), "code", "left_anti").join(full, "code", "left")
+                       .select("code", F.coalesce("furthest", F.lit(BITS)).alias("limit")))
     near = found if found is not None else left.select(F.col("code").alias("q"), "code", F.lit(0).alias("d"))
     for part in done:
         near = near.unionByName(part)
