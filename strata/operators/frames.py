@@ -9,6 +9,11 @@ from pyspark.sql.window import Window
 from strata.session import cut
 
 
+#: An exact draw splits the range of places into so many parts (as bits) at a time, and
+#: sorts the places of a part on the driver once there are few enough.
+RANGE_BITS, MOST_PLACES = 12, 10_000
+
+
 def with_row_id(df: DataFrame, order_by: list[str], name: str = "row_id") -> DataFrame:
     """Dense 0-based ids in ``order_by`` order without a single-task window.
 
@@ -87,25 +92,39 @@ def hash_unit(seed: int, *cols) -> Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, identity: list[str]) -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, count)`` rows drawn uniformly without replacement.
 
-    Each row gets a seeded hash of its identity columns; the ``n`` smallest
-    hashes win.  A threshold a few standard deviations above ``n / count``
-    keeps only a small candidate set for the final ordered limit, and the
-    threshold is raised until enough candidates pass.
+    A row's place in the draw is a seeded hash of its content and of its number among equal
+    rows, so the draw doesn't depend on files or partitions.  The ``n`` smallest places win.
+    The nth place is found from counts per range of places; only counts and the places of
+    one narrow range reach the driver, whatever the size of the sample.
     """
-    total = df.count()
+    content = F.xxhash64(*df.columns)
+    copies = cut(df.groupBy(content.alias("row")).agg(F.count(F.lit(1)).alias("copies")))
+    placed = copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
+        "row", F.struct(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row", "copy"), 1).alias("u"), "row", "copy").alias("place"))
+    low, bits, missing, inside = 0, 63, n, placed
+    total = copies.agg(F.sum("copies")).first()[0] or 0
     if n >= total:
         return df
-    keyed = df.withColumn("_u", hash_unit(seed, *identity))
-    frac = (n + 6.0 * (n ** 0.5) + 50.0) / total
-    while True:
-        cand = keyed.filter(F.col("_u") < F.lit(min(1.0, frac)))
-        if frac >= 1.0 or cand.count() >= n:
-            break
-        frac *= 2.0
-    return cand.orderBy("_u", *identity).limit(n).drop("_u")
+    while total > MOST_PLACES and bits > RANGE_BITS:
+        bits -= RANGE_BITS
+        span = F.shiftrightunsigned(F.col("place.u") - F.lit(low), bits)
+        for r in inside.groupBy(span.alias("span")).count().orderBy("span").collect():
+            if r["count"] >= missing:
+                break
+            missing -= r["count"]
+        low, total = low + (r["span"] << bits), r["count"]
+        inside = placed.filter((F.col("place.u") >= low) & (F.col("place.u") <= low + (1 << bits) - 1))
+    drawn = placed.limit(0)
+    if n > 0:
+        last = sorted(tuple(r["place"]) for r in inside.select("place").collect())[missing - 1]
+        drawn = placed.filter(F.col("place") <= F.struct(*(F.lit(x).cast("long").alias(c) for x, c in zip(last, ("u", "row", "copy")))))
+    times = drawn.groupBy("row").agg(F.count(F.lit(1)).alias("_times"))
+    # Rows are fetched once each and then repeated as often as they were drawn.
+    kept = df.withColumn("_row", content).join(times.withColumnRenamed("row", "_row"), "_row").dropDuplicates(["_row"])
+    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(*df.columns)
 
 
 def _bit(position: Column) -> Column:

@@ -58,9 +58,8 @@ def run_logon_ingest(spark: SparkSession, root: str, path: str, quarantine_path:
 
 def logon_sample(spark: SparkSession, root: str, n: int = 10_000, seed: int = 42) -> DataFrame:
     """Exactly ``n`` events drawn uniformly without replacement; the draw
-    depends on the seed and each row's file position only."""
-    df = with_file_position(logons(spark, root), "row_no")
-    return sample_exact(df, n, seed, ["row_no"]).select("event_time", "event_id", "log_host", "user_name")
+    depends on the seed and the events only."""
+    return sample_exact(logons(spark, root), n, seed).select("event_time", "event_id", "log_host", "user_name")
 
 
 def log_column_profile(spark: SparkSession, root: str) -> DataFrame:
