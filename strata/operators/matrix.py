@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.blocks import block_pairs
 from strata.operators.frames import with_row_id
@@ -134,8 +135,29 @@ def leave_one_out_rows(n: int, s: np.ndarray, ss: np.ndarray, x: np.ndarray, nam
         yield iu, ju, exact[iu, ju], fast[iu, ju], c_full[iu, ju]
 
 
-def singular_values_tall(blocks: list[np.ndarray]) -> np.ndarray:
-    """Singular values of the row-stack of ``blocks`` by a QR per block and a
-    final SVD of the stacked R factors."""
-    rs = [np.linalg.qr(b, mode="r") for b in blocks if b.size]
-    return np.linalg.svd(np.vstack(rs), compute_uv=False)
+def singular_values(rows: DataFrame, group: str, row: str, block: int = 1024, merged: int = 8) -> DataFrame:
+    """``(group, values)``: the singular values of each group's matrix, whose rows are ``vec``.
+
+    A block of about ``block`` rows becomes its triangular QR factor.  Factors are merged in a
+    tree, ``merged`` at a time, so no task holds more than these, however many rows a group has.
+    """
+    kind = dict(rows.dtypes)[group]
+    parts = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_parts"))
+    most = parts.agg(F.max("_parts")).first()[0] or 0
+    factors = rows.join(parts, group).select(group, F.pmod(F.xxhash64(row), F.col("_parts")).alias("part"), F.array("vec").alias("r"))
+
+    def factor(pdf: pd.DataFrame) -> pd.DataFrame:
+        stacked = np.array([np.asarray(v, float) for r in pdf["r"] for v in r])
+        return pd.DataFrame({group: pdf[group].iloc[:1], "part": pdf["part"].iloc[:1], "r": [list(np.linalg.qr(stacked, mode="r"))]})
+
+    schema = f"`{group}` {kind}, part long, r array<array<double>>"
+    factors = factors.groupBy(group, "part").applyInPandas(factor, schema)
+    while most > 1:
+        most = -(-most // merged)
+        factors = factors.withColumn("part", F.floor(F.col("part") / merged)).groupBy(group, "part").applyInPandas(factor, schema)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def values(r: pd.Series) -> pd.Series:
+        return pd.Series([np.linalg.svd(np.array([np.asarray(v, float) for v in m]), compute_uv=False) for m in r])
+
+    return factors.select(group, values("r").alias("values"))

@@ -42,3 +42,16 @@ def test_table_encoding_roundtrip(spark, root, tmp_path):
     a = [r.features for r in m.transform(df).collect()]
     b = [r.features for r in m2.transform(df).collect()]
     assert a == b and len(a[0]) == len(m.feature_names())
+
+
+def test_time_columns_become_calendar_parts(spark):
+    import datetime
+
+    from strata.operators.features import fit_table_encoder
+    times = [datetime.datetime(2024, 2, 29, 13, 5, 7), None]
+    df = spark.createDataFrame([(t, t and t.date(), 1.5) for t in times], "at timestamp, day date, x double")
+    model = fit_table_encoder(df)
+    first, second = (dict(zip(model.feature_names(), r["features"], strict=True)) for r in model.transform(df).collect())
+    assert [first[f"at.{p}"] for p in ("year", "month", "day", "weekday", "hour", "seconds")] == [2024, 2, 29, 5, 13, 1709211907]
+    assert [first[f"day.{p}"] for p in ("year", "hour")] == [2024, 0] and first["x"] == 1.5
+    assert not any(v for k, v in second.items() if k != "x")
