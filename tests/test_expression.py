@@ -67,3 +67,20 @@ def test_singular_values_of_merged_blocks(spark):
     for r in singular_values(rows, "g", "i", block=5, merged=2).collect():
         np.testing.assert_allclose(r["values"], np.linalg.svd(matrices.pop(r["g"]), compute_uv=False))
     assert not matrices
+
+
+def test_subject_networks_equal_recomputing(spark, root):
+    assert_same_rows(ex.sample_specific_networks(spark, root), ex.SUBJECT_NETWORKS_SQL, root)
+
+
+def test_subject_networks_without_spread_or_subjects(spark):
+    values = [("c", s, g, float(v)) for s, row in enumerate([(1, 2, 5), (2, 1, 5), (3, 5, 5), (4, 4, 5), (5, 9, 5)]) for g, v in zip("abk", row)]
+    values += [("d", s, g, float(s)) for s in range(3) for g in "ab"]
+    got = ex.subject_networks(spark.createDataFrame(values, "cohort string, subject int, gene string, value double"),
+                              spark.createDataFrame([("a", "b", 1.0), ("a", "k", 1.0), ("a", "none", 1.0)], "tf string, gene string, prior double"))
+    rows = {(r["cohort"], r["subject"], r["gene"]): r["weight"] for r in got.collect()}
+    assert set(rows) == {("c", s, g) for s in range(5) for g in "bk"}
+    x, y = np.array([1, 2, 3, 4, 5]), np.array([2, 1, 5, 4, 9])
+    for s in range(5):
+        r, ri = np.corrcoef(x, y)[0, 1], np.corrcoef(np.delete(x, s), np.delete(y, s))[0, 1]
+        assert abs(rows["c", s, "b"] - (5 * (r - ri) + ri)) < 1e-9 and rows["c", s, "k"] == 0
