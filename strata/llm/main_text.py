@@ -78,7 +78,7 @@ class Page(HTMLParser):
         self.text: list[str] = []
         self.linked, self.in_link = 0, 0
         cut_off = html.rfind("<")
-        if cut_off > html.rfind(">"):  # a page that ends inside a tag
+        if cut_off > html.rfind(">") and re.match("<[a-zA-Z/!?]", html[cut_off:]):  # a page that ends inside a tag
             html = html[:cut_off]
         self.feed(html)
         self.close()
