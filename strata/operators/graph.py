@@ -232,7 +232,7 @@ def chain(edges: DataFrame, nodes: DataFrame, steps: list, src: str = "src",
 
 # ------------------------------------------------------------------ PageRank
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 300,
              block: int = 10, src: str = "src", dst: str = "dst") -> DataFrame:
     """PageRank on the directed simple graph; dangling rank is spread evenly.
 
@@ -245,7 +245,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     (hash-partitioned on ``src`` once and cached), so each step costs one
     shuffle of map-side combined sums.  ``block`` steps chain in one plan;
     the last two ranks of a block are stored and compared (largest relative
-    change).  Only N and the change reach the driver.
+    change).  Only N and the change reach the driver.  Later steps add up to a
+    few times the last change, so ranks end well within 1e-6 of the fixed point.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
     nodes = cut(endpoints(e, "src", "dst"))
