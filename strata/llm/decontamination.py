@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import TERMS, raw_texts, slices
+from strata.llm.columns import restored, set_aside
 from strata.session import cut
 from strata.sources.tables import read_table
 
@@ -245,10 +246,11 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
             yield pa.RecordBatch.from_arrays([new if c == "text" else batch.column(c) for c in names], names).filter(
                 pa.array(keep, pa.bool_()))
 
-    found = benchmark_overlap(docs, benchmark, window)
+    aside = set_aside(docs.columns, ("n_words", "hit_spans", "hit_items"))
+    found = benchmark_overlap(docs.withColumnsRenamed(aside), benchmark, window)
     clean = found.mapInArrow(run, found.schema)
     return clean.withColumn("n_chars", F.when(F.size("hit_spans") > 0, F.length("text").cast("long"))
-                            .otherwise(F.col("n_chars"))).select(*docs.columns)
+                            .otherwise(F.col("n_chars"))).select(*restored(docs.columns, aside))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,12 @@ up the lengths of the text between and inside them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.columns import restored, set_aside
 from strata.session import cut
 from strata.sources.tables import read_table
 
@@ -35,6 +38,8 @@ FOUND = "context"
 
 #: Share of identifiers and distinct instances that a pattern needs.
 CONFIDENCE, SUPPORT = 0.5, 5
+#: Matches that one fold handles.
+BLOCK = 256
 
 
 def _only_digits(match: Column) -> Column:
@@ -51,6 +56,27 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(each, worth), F.lit(0), lambda a, x: a + x) % 10 == 0
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` in arrays of up to ``BLOCK``.  A fold copies its result at every
+    step, so folding within blocks keeps long texts linear."""
+    return _with(items, lambda x: F.transform(
+        F.sequence(F.lit(0), ((F.size(x) - 1) / BLOCK).cast("int")), lambda i: F.slice(x, i * BLOCK + 1, BLOCK)))
+
+
+def _fold_blocks(items: Column, kind: str, fold: Callable[[Column, Column], Column],
+                 end: Callable[[Column, Column], Column]) -> Column:
+    """``fold(block, at)`` of every block as an array of ``kind``; ``at`` is the
+    position that ``end(block, at)`` gives for the block before, 0 at first."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+    return F.aggregate(_blocks(items), start, lambda s, block: F.struct(
+        end(block, s["at"]).alias("at"), F.concat(s["out"], F.array(fold(block, s["at"]))).alias("out")), lambda s: s["out"])
+
+
 def spans(text: Column, pattern: str) -> Column:
     """``array<struct<start, end, found, before>>`` of all leftmost matches.
 
@@ -67,8 +93,14 @@ def spans(text: Column, pattern: str) -> Column:
         one = F.struct(start.alias("start"), end.alias("end"), piece["m"].alias("found"), piece["p"].alias("before"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
-    return F.aggregate(F.filter(pieces, lambda x: x["m"].isNotNull()), start, add, lambda s: s["out"])
+    def fold(block: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(kind).alias("out"))
+        return F.aggregate(block, start, add, lambda s: s["out"])
+
+    def end(block: Column, at: Column) -> Column:
+        return F.aggregate(block, at, lambda a, x: a + F.length(x["p"]) + F.length(x["m"]))
+
+    return F.flatten(_fold_blocks(F.filter(pieces, lambda x: x["m"].isNotNull()), kind, fold, end))
 
 
 def _known(text: Column) -> dict[str, Column]:
@@ -98,7 +130,7 @@ def _text_key(text: Column) -> list[Column]:
 
 def _pattern(before: Column) -> Column:
     """The last word before an instance, with digits made alike."""
-    word = F.regexp_extract(F.right(before, F.lit(40)), r"(\S+)\s*$", 1)
+    word = F.reverse(F.regexp_extract(F.reverse(before), r"^\s*+(\S++)", 1))
     return F.regexp_replace(F.lower(word), "[0-9]+", "0")
 
 
@@ -108,10 +140,17 @@ def _instances(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     rows = (docs.filter(text.rlike("[0-9@]")).select(*_text_key(text), "text")
                 .select("k1", "k2", spans(text, INSTANCE).alias("i"), F.concat(*_known(text).values()).alias("known")))
-    light = rows.select("k1", "k2", F.transform("i", lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(x["found"]).alias("instance"),
-        _pattern(x["before"]).alias("pattern"),
-        F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])).alias("seed"))).alias("i"))
+    overlaps = lambda k, start, end: (k["start"] < end) & (start < k["end"])
+
+    def judge(block: Column, known: Column) -> Column:
+        around = F.filter(known, lambda k: overlaps(k, block[0]["start"], F.element_at(block, -1)["end"]))
+        return _with(around, lambda near: F.transform(block, lambda x: F.struct(
+            x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(x["found"]).alias("instance"),
+            _pattern(x["before"]).alias("pattern"),
+            F.exists(near, lambda k: overlaps(k, x["start"], x["end"])).alias("seed"))))
+
+    light = rows.filter(F.size("i") > 0).select("k1", "k2", _with(F.col("known"), lambda known: F.flatten(
+        F.transform(_blocks(F.col("i")), lambda block: judge(block, known)))).alias("i"))
     once = light.groupBy("k1", "k2").agg(F.first("i").alias("i"))
     return once.select("k1", "k2", F.explode_outer("i").alias("x")).select("k1", "k2", "x.*").filter("start is not null")
 
@@ -172,21 +211,28 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` follows the new text; documents without spans stay as they are.
     """
-    marked = find_personal_data(docs)
+    aside = set_aside(docs.columns, (*KINDS, FOUND))
+    marked = find_personal_data(docs.withColumnsRenamed(aside))
     every = F.array_sort(F.concat(*(_named(k) for k in (*KINDS, FOUND))))
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    last = lambda block, at: F.greatest(at, F.array_max(F.transform(block, lambda x: x["end"])))
+
+    def fold(block: Column, first: Column) -> Column:
+        def add(part: Column, s: Column, x: Column) -> Column:
+            kept = F.substring(part, s["at"] - first + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
+            label = F.when(x["start"] >= s["at"], F.concat(F.lit("["), x["kind"], F.lit("]"))).otherwise("")
+            return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.concat(s["out"], kept, label).alias("out"))
 
-    def add(s: Column, x: Column) -> Column:
-        kept = F.substring(F.col("text"), s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
-        label = F.when(x["start"] >= s["at"], F.concat(F.lit("["), x["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.concat(s["out"], kept, label).alias("out"))
+        part = F.substring(F.col("text"), first + 1, last(block, first) - first)
+        start = F.struct(first.alias("at"), F.lit("").alias("out"))
+        return _with(part, lambda p: F.aggregate(block, start, lambda s, x: add(p, s, x), lambda s: s["out"]))
 
-    rest = lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
+    masked = F.array_join(_fold_blocks(F.col("_spans"), "string", fold, last), "")
+    rest = F.substring(F.col("text"), last(F.col("_spans"), F.lit(0)) + 1, F.length("text"))
     hit = F.size("_spans") > 0
-    masked = marked.withColumn("_spans", every).withColumn("_new", F.when(hit, F.aggregate("_spans", state, add, rest)))
-    return masked.withColumns({"text": F.coalesce("_new", "text"),
-                               "n_chars": F.when(hit, F.length("_new").cast("long")).otherwise(F.col("n_chars"))}
-                              ).select(*docs.columns)
+    new = marked.withColumn("_spans", every).withColumn("_new", F.when(hit, F.concat(masked, rest)))
+    return new.withColumns({"text": F.coalesce("_new", "text"),
+                            "n_chars": F.when(hit, F.length("_new").cast("long")).otherwise(F.col("n_chars"))}
+                           ).select(*restored(docs.columns, aside))
 
 
 def _listed(kinds: tuple[str, ...]) -> Column:
