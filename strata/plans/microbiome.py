@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.operators import neighbors as nb
+from strata.operators.density import dbscan
 from strata.operators.frames import with_row_id
 from strata.sources import read_table
 
@@ -88,7 +89,7 @@ def abundance_similarity_map(spark: SparkSession, root: str, k: int = 10, eps: f
     pts = prof.select(F.col("label").alias("node"), hellinger(F.col("profile")).alias("vec"))
     g = nb.fuzzy_graph(nb.knn_exact(pts, "node", k), k)
     layout = nb.graph_layout(pts.select("node"), g.select("a", "b", "weight"), nb.pca_init(pts, "node"))
-    clusters = nb.dbscan(layout.select("node", F.array("x", "y").alias("vec")), "node", eps, min_samples)
+    clusters = dbscan(layout.select("node", F.array("x", "y").alias("vec")), "node", eps, min_samples)
     degree = g.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
         F.count(F.lit(1)).alias("neighbours"))
     return (prof.select("subject", "visit", F.col("label").alias("node"))
