@@ -26,6 +26,8 @@ from strata.session import cut
 SLOTS, ROUNDS, STEPS = 4096, 40, 30
 #: Strings that the first topics are drawn from.
 FIRST = 1000
+#: N-grams that are explained together, about.
+TOGETHER = 1 << 14
 #: Part of a topic that is spread over all slots, so that new n-grams count too.
 SMOOTH = 0.01
 
@@ -37,6 +39,19 @@ def slot_counts(strings: DataFrame, value: str = "value") -> DataFrame:
     return strings.withColumn("slots", F.when(F.col(value).isNotNull(), slots))
 
 
+def _explained(likely: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Topic weights of each string, and the part of every n-gram that each topic explains.
+
+    ``likely`` has strings, n-grams and topics; a string's places after its n-grams are 0.
+    """
+    weights = np.repeat(sizes[:, None] / likely.shape[2], likely.shape[2], 1)
+    for _ in range(STEPS):
+        before, mix = weights, np.matmul(likely, weights[:, :, None])[:, :, 0]
+        rest = np.divide(1, mix, out=np.zeros_like(mix), where=mix > 0)
+        weights = before * np.matmul(rest[:, None, :], likely)[:, 0]
+    return weights, likely * before[:, None, :] * rest[:, :, None]
+
+
 @dataclass
 class TopicModel:
     """``topics`` has a row for each topic that sums to 1 over all slots."""
@@ -47,14 +62,23 @@ class TopicModel:
         every n-gram that each topic explains, with the n-grams' slots."""
         flat = slots.flatten().to_numpy(zero_copy_only=False)
         sizes = slots.value_lengths().to_numpy(zero_copy_only=False)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        k, likely = len(self.topics), self.topics[:, flat]
-        weights = np.repeat(sizes[None, :] / k, k, 0)
-        for _ in range(STEPS):
-            part = weights[:, owner] * likely
-            part /= part.sum(0)
-            weights = np.stack([np.bincount(owner, p, len(sizes)) for p in part])
-        return weights.T, part, flat
+        k, starts = len(self.topics), np.cumsum(sizes) - sizes
+        by_slot = np.vstack([self.topics.T, np.zeros(k)])
+        weights, part = np.zeros((len(sizes), k)), np.zeros((len(flat), k))
+        # Strings of like size share a block, small enough for the processor's cache.
+        order = np.argsort(sizes, kind="stable")
+        order = order[sizes[order] > 0]
+        while len(order):
+            some = order[-max(1, TOGETHER // sizes[order[-1]]):]
+            order = order[:-len(some)]
+            place = np.arange(sizes[some[-1]])
+            real = place < sizes[some][:, None]
+            at = (starts[some][:, None] + place)[real]
+            slot = np.full(real.shape, len(by_slot) - 1)
+            slot[real] = flat[at]
+            weights[some], explained = _explained(by_slot[slot], sizes[some])
+            part[at] = explained[real]
+        return weights, part.T, flat
 
     def transform(self, strings: DataFrame, value: str = "value") -> DataFrame:
         """Add ``topics``: the share of each topic in a string; empty for null and zeros for strings without n-grams."""
@@ -111,7 +135,9 @@ def fit_topics(strings: DataFrame, k: int = 8, value: str = "value", tolerance:
 
     Rounds end when the topics move less than ``tolerance`` on average, or after ``ROUNDS``.
     """
-    strings = cut(slot_counts(strings.filter(F.col(value).isNotNull()).select(value), value).select("slots"))
+    # Strings are few and short for the work they make: without a deal, one task would get them all.
+    strings = strings.filter(F.col(value).isNotNull()).select(value).repartition(strings.sparkSession.sparkContext.defaultParallelism)
+    strings = cut(slot_counts(strings, value).select("slots"))
     model = TopicModel(_first_topics(strings, k))
     names = [f"t{i}" for i in range(k)]
     for _ in range(ROUNDS):

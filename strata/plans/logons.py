@@ -99,7 +99,7 @@ def log_topic_encoding(spark: SparkSession, root: str, k: int = 8, model_path: s
         model = fit_topics(values, k)
         if model_path:
             model.save(spark, f"{model_path}/{field}")
-        part = model.transform(values)
+        part = model.transform(values.repartition(spark.sparkContext.defaultParallelism))
         encoded = part if encoded is None else encoded.unionByName(part)
     return encoded
 

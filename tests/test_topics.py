@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from strata.operators.topics import TopicModel, fit_topics
+from strata.operators.features import char_ngrams
+from strata.operators.topics import SLOTS, TopicModel, fit_topics
 from strata.plans.logons import log_topic_encoding
 
 GROUPS = ["senior police officer", "primary school teacher", "bus and tram driver"]
@@ -49,3 +51,19 @@ def test_event_log(spark, root):
     # Programs of one product share their main topic.
     products = [int(np.argmax(r["topics"])) for r in got if (r["value"] or "").startswith("C:\\Program Files\\Acme Backup")]
     assert not products or max(map(products.count, products)) == len(products)
+
+
+def test_ngrams_work_out_their_string_once(spark):
+    grams = spark.range(1).select(char_ngrams(F.expr("uuid()"), 1, 36)).first()[0]
+    assert "".join(grams[:36]) == grams[-1]
+
+
+def test_strings_are_explained_alone(spark):
+    """The weights of a string do not depend on the strings beside it, short or long."""
+    rng = np.random.default_rng(1)
+    model = TopicModel(rng.dirichlet(np.ones(SLOTS), 3))
+    strings = [rng.integers(0, SLOTS, n).astype("int32") for n in (5, 0, 40_000, 1, 30, 5)]
+    weights, part, _ = model.explain(pa.array(strings))
+    assert np.allclose(part.sum(0), 1) and np.allclose(weights.sum(1), [len(s) for s in strings])
+    for s, w in zip(strings, weights):
+        assert np.allclose(model.explain(pa.array([s]))[0][0], w)
