@@ -3,8 +3,11 @@ updates and singular values, with NumPy inside bounded Spark tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +15,9 @@ from pyspark.sql import types as T
 from strata.operators.blocks import block_pairs
 from strata.operators.frames import with_row_id
 
+#: Matrix cells that a task holds at a time for one side of its work.
+ROW_CELLS = 1 << 22
+
 
 def dense_rows(long: DataFrame, row: str, col: str, value: str, by: list[str] | None = None,
                col_index: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
@@ -25,10 +31,22 @@ def dense_rows(long: DataFrame, row: str, col: str, value: str, by: list[str] |
     index = col_index if col_index is not None else with_row_id(long.select(col).distinct(), [col], "_j")
     n = index.count()
     cells = long.join(index, col)
-    per = cells.groupBy(*by, row).agg(F.map_from_entries(F.collect_list(F.struct("_j", value))).alias("_m"))
-    vec = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")),
-                      lambda j: F.coalesce(F.col("_m")[j], F.lit(float("nan"))))
-    return per.select(*by, row, vec.alias("vec")), index, n
+    per = cells.groupBy(*by, row).agg(F.collect_list(F.struct("_j", F.col(value).cast("double").alias("_v"))).alias("_c"))
+    keep = [*by, row]
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, ROW_CELLS // max(n, 1))
+        for batch in (whole.slice(i, step) for whole in batches for i in range(0, whole.num_rows, step)):
+            places, values = batch.column("_j"), batch.column("_v").flatten().to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy(zero_copy_only=False))
+            full = np.full((batch.num_rows, n), np.nan)
+            full[owner, places.flatten().to_numpy(zero_copy_only=False)] = values
+            vec = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * n, pa.int32()), pa.array(full.ravel()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), vec], [*keep, "vec"])
+
+    kinds = dict(per.dtypes)
+    schema = ", ".join(f"`{c}` {kinds[c]}" for c in keep) + ", vec array<double>"
+    return per.select(*keep, "_c._j", "_c._v").mapInArrow(spread, schema), index, n
 
 
 def pairwise_correlation(rows: DataFrame, key: str, min_n: int = 3, min_abs: float = 0.0,
