@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from strata.operators.matrix import dense_rows
+from strata.operators.neighbors import pca_init
 
 
 def test_rows_of_many_columns(spark):
@@ -16,3 +17,15 @@ def test_rows_of_many_columns(spark):
     want = np.arange(n * 20, dtype=float).reshape(n, 20).T
     want[3, 7] = want[4, 8] = np.nan
     assert len(got) == 20 and all(np.array_equal(got[i], want[i], equal_nan=True) for i in range(20))
+
+
+def test_components_of_long_vectors(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(60, 2)) * [3, 1.5] @ rng.normal(size=(2, 1500)) + rng.normal(size=(60, 1500)) * 0.1
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>")
+    got = np.array([[r["x"], r["y"]] for r in pca_init(points, "id").orderBy("node").collect()])
+    z = (x - x.mean(0)) / x.std(0, ddof=1)
+    u, s, _ = np.linalg.svd(z, full_matrices=False)
+    for i in range(2):
+        want = u[:, i] / np.abs(u[:, i]).max() * 10
+        assert min(np.abs(got[:, i] - want).max(), np.abs(got[:, i] + want).max()) < 0.05
