@@ -1,6 +1,7 @@
 import html as htmlmod
 import re
 
+import numpy as np
 import pytest
 
 from strata.plans import documents as dc
@@ -212,3 +213,20 @@ def test_blank_lines_collapse(spark):
     rows = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
     got = rows.select("text", collapse_blank_lines(rows.text).alias("new")).collect()
     assert [r.new for r in got] == [*map(plain, texts), None]
+
+
+def test_search_keeps_the_order_of_equal_chunks(spark):
+    """Copies of a chunk come by document and chunk number, however blocks and tiles cut them."""
+    rng = np.random.default_rng(4)
+    kinds = rng.normal(size=(40, 8))
+    kinds /= np.linalg.norm(kinds, axis=1, keepdims=True)
+    index = [(i // 3, i % 3, kinds[(i * 7) % 40].tolist()) for i in range(900)]
+    asked = np.vstack([kinds[:30] + rng.normal(size=(30, 8)) * 0.1, np.zeros(8)])
+    got = dc.search(spark.createDataFrame(index, "doc_id long, chunk_no int, vector array<double>"),
+                    spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(asked)], "qid long, vector array<double>"), 30, 250, 7)
+    found = {}
+    for r in got.orderBy("qid", "rank").collect():
+        found.setdefault(int(r["qid"]), []).append((r["doc_id"], r["chunk_no"]))
+    for i, q in enumerate(asked):
+        want = sorted((-round(float(np.dot(v, q)), 9) + 0.0, d, c) for d, c, v in index)[:30]
+        assert found[i] == [w[1:] for w in want]
