@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import raw_texts, slices
-from strata.llm.labelled import fit_sample, held_out
+from strata.llm.labelled import held_out, labelled
+from strata.operators.frames import with_row_id
+from strata.session import cut
 from strata.sources.tables import read_table
 
-PAIRS, STEPS, RIDGE = 200_000, 400, 1e-3
+STEPS, RIDGE = 30, 1e-3
+#: Documents that are compared with each other: each good one with each bad one.
+GROUP = 64
 #: Score of a document exactly at the cut.
 CUT = 0.3
 
@@ -64,45 +68,89 @@ class QualityModel:
     weights: np.ndarray
     cut: float
 
+    def scaled(self, m: np.ndarray) -> np.ndarray:
+        return np.clip((m - self.mean) / self.scale, -8, 8)
+
     def strength(self, m: np.ndarray) -> np.ndarray:
-        return np.clip((m - self.mean) / self.scale, -8, 8) @ self.weights
+        return self.scaled(m) @ self.weights
 
     def score(self, m: np.ndarray) -> np.ndarray:
         """0 to 1, and ``CUT`` at the accepted quantile."""
         return 1 / (1 + np.exp(-np.clip(self.strength(m) - self.cut, -30, 30) - np.log(CUT / (1 - CUT))))
 
 
+def _pair_groups(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """``(good, bad)``: the measures of about ``GROUP`` documents, end to end, of both kinds.
+
+    Every document is in a group, and every group has both kinds: the rarer kind is repeated where it
+    would not reach all groups.
+    """
+    groups = -(-sum(counts.values()) // GROUP)
+    sides = []
+    for kind, n in counts.items():
+        placed = with_row_id(rows.filter(F.col("y") == kind).select(F.xxhash64("doc_id").alias("h"), "doc_id", "m"), ["h", "doc_id"], "i")
+        place = F.sequence(F.pmod("i", F.lit(groups)), F.lit(groups - 1).cast("long"), F.lit(min(n, groups)).cast("long")) if n < groups \
+            else F.array(F.pmod("i", F.lit(groups)))
+        sides.append(placed.select(F.explode(place).alias("g"), F.lit(kind).alias("y"), "m"))
+    side = lambda kind: F.flatten(F.collect_list(F.when(F.col("y") == kind, F.col("m"))))
+    return sides[0].unionByName(sides[1]).groupBy("g").agg(side(1).alias("good"), side(0).alias("bad")).select("good", "bad")
+
+
+def _slopes(pairs: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """First and second derivative of the mean log likelihood of all pairs, by the weights."""
+    width = len(model.weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + width + width * width)
+        for batch in batches:
+            for good, bad in zip(batch.column("good"), batch.column("bad")):
+                g, b = (model.scaled(side.values.to_numpy().reshape(-1, width)) for side in (good, bad))
+                lost = 1 / (1 + np.exp(np.clip((g @ model.weights)[:, None] - (b @ model.weights)[None, :], -30, 30)))
+                bend = lost * (1 - lost)
+                mixed = g.T @ bend @ b
+                second = (g.T * bend.sum(1)) @ g + (b.T * bend.sum(0)) @ b - mixed - mixed.T
+                total += np.concatenate([[lost.size], lost.sum(1) @ g - lost.sum(0) @ b, second.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["t"])
+
+    total = np.sum([r["t"] for r in pairs.mapInArrow(run, "t array<double>").collect()], axis=0)
+    return total[1:1 + width] / total[0], total[1 + width:].reshape(width, width) / total[0]
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on a bounded sample of labelled documents outside the held-out fold.
+    """Fit on all labelled documents outside the held-out fold.
 
     Without both kinds of label there is no preference to learn: every
     document then scores at the cut and is accepted.
     """
-    rows = _measured(fit_sample(docs, labels, "quality"), ["y"]).collect()
+    # Measures are much shorter than texts, so they are taken before the join.
+    known = labelled(labels, "quality").select("doc_id", (F.col("y") > 0).cast("int").alias("y"))
+    rows = cut(_measured(docs, ["doc_id"]).join(known, "doc_id"))
     width = len(measures(b""))
-    m = np.array([r["m"] for r in rows], float).reshape(len(rows), width)
-    y = np.array([r["y"] for r in rows])
-    good, bad = np.flatnonzero(y > 0), np.flatnonzero(y <= 0)
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    # Rows arrive in any order; a fixed order makes the drawn pairs the same in every run.
-    order = np.lexsort((*m.T, y))
-    m, y = m[order], y[order]
-    good, bad = np.flatnonzero(y > 0), np.flatnonzero(y <= 0)
-    model = QualityModel(m.mean(0), m.std(0) + 1e-6, np.zeros(width), 0.0)
-    x = np.clip((m - model.mean) / model.scale, -8, 8)
-    rng = np.random.default_rng(3)
-    difference = x[rng.choice(good, PAIRS)] - x[rng.choice(bad, PAIRS)]
-    moment, speed = np.zeros(width), np.zeros(width)
-    for step in range(1, STEPS + 1):
-        lost = 1 / (1 + np.exp(np.clip(difference @ model.weights, -30, 30)))
-        slope = RIDGE * model.weights - difference.T @ lost / PAIRS
-        moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope**2
-        model.weights -= 0.05 * (moment / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8)
-    strength = model.strength(m)
-    # The quantile that rejects as many of the sample as its labels do, midway between neighbours.
-    ranked, k = np.sort(strength), len(bad)
-    model.cut = float((ranked[k - 1] + ranked[min(k, len(ranked) - 1)]) / 2)
+    counts = {r["y"]: r["n"] for r in rows.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
+    model = QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    if len(counts) < 2:
+        return model
+    column = [F.col("m")[i] for i in range(width)]
+    spread = rows.agg(F.array(*map(F.avg, column)).alias("mean"), F.array(*map(F.stddev_pop, column)).alias("scale")).first()
+    model.mean, model.scale = np.array(spread["mean"]), np.array(spread["scale"]) + 1e-6
+    pairs = cut(_pair_groups(rows, counts))
+    for _ in range(STEPS):
+        first, second = _slopes(pairs, model)
+        step = np.linalg.solve(second + RIDGE * np.eye(width), first - RIDGE * model.weights)
+        # Short steps cannot overshoot far while the weights are still wrong.
+        model.weights = model.weights + step * min(1.0, 4 / max(np.abs(step).max(), 1e-12))
+        if np.abs(step).max() < 1e-4:
+            break
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            m = batch.column("m").flatten().to_numpy().reshape(-1, width)
+            yield pa.RecordBatch.from_arrays([pa.array(model.strength(m)), batch.column("doc_id")], ["s", "doc_id"])
+
+    # The quantile that rejects as many documents as their labels do, midway between neighbours.
+    scored = rows.select("m", "doc_id").mapInArrow(strengths, f"s double, doc_id {dict(rows.dtypes)['doc_id']}")
+    ranked, k = with_row_id(cut(scored), ["s", "doc_id"], "i"), counts[0]
+    model.cut = float(ranked.filter(F.col("i").isin(k - 1, k)).agg(F.avg("s")).first()[0])
     return model
 
 

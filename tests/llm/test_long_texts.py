@@ -1,8 +1,10 @@
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, personal_data
+from strata.llm import decontamination, personal_data, quality_ranking
+from strata.llm.labelled import held_out
 
 
 def test_many_identifiers_in_one_text(spark):
@@ -27,3 +29,13 @@ def test_columns_of_the_caller_stay(spark):
         row = result.first()
         assert result.columns == docs.columns and row.text != docs.first().text
         assert (row.Email, row.context, row.n_words, row.hit_spans) == ("owner@x.example", 7, 5, "mine")
+
+
+def test_quality_learns_from_every_labelled_document(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Some words "), F.repeat(F.lit("A1 "), F.pmod("id", F.lit(9)).cast("int"))).alias("text"))
+    labels = docs.select("doc_id", (F.pmod("doc_id", F.lit(9)) < 7).cast("int").alias("quality"))
+    model = quality_ranking.fit_quality(docs, labels)
+    seen = [quality_ranking.measures(b"Some words " + b"A1 " * (r["doc_id"] % 9)) for r in docs.filter(~held_out()).select("doc_id").collect()]
+    assert np.allclose(model.mean, np.mean(seen, axis=0))
+    right = quality_ranking.score_quality(docs, model).join(labels, "doc_id").filter((F.col("score") >= quality_ranking.CUT) == (F.col("quality") == 1))
+    assert right.count() == 30_000
