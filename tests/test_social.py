@@ -185,3 +185,16 @@ def test_clique_counts_small(spark):
     maximal = [c for c in cliques if not any(c < d for d in cliques)]
     exp = {v: (sum(v in c for c in maximal), max(len(c) for c in maximal if v in c)) for v in nodes}
     assert got == exp
+
+
+def test_pagerank_finds_the_total_in_few_steps(spark):
+    """With few accounts that link to nobody, plain steps only shrink an error of the total by about 0.8 each."""
+    rng = np.random.default_rng(4)
+    size = 300
+    links = np.zeros((size, size))
+    for a in range(size - 15):
+        links[rng.choice(size, 12, replace=False), a] = 1
+    edges = [(int(a), int(b)) for b, a in np.argwhere(links)]
+    got = {r["node"]: r["rank"] for r in g.pagerank(spark.createDataFrame(edges, "src long, dst long"), max_iter=40).collect()}
+    true = np.linalg.solve(np.eye(size) - 0.85 * links / np.maximum(links.sum(0), 1), np.full(size, 0.15 / size))
+    assert np.allclose([got[n] for n in range(size)], true / true.sum(), rtol=1e-6, atol=0)
