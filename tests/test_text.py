@@ -230,3 +230,10 @@ def test_search_keeps_the_order_of_equal_chunks(spark):
     for i, q in enumerate(asked):
         want = sorted((-round(float(np.dot(v, q)), 9) + 0.0, d, c) for d, c, v in index)[:30]
         assert found[i] == [w[1:] for w in want]
+
+
+def test_keywords_move_whole_vectors(spark, root):
+    """A row for every number of every chunk's vector would be 256 times as many rows to move."""
+    plan = dc.document_keywords(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode(vector" not in plan and "posexplode(pythonUDF" not in plan
+    assert "Generate explode(sort" not in plan and plan.count("Generate ") == 2
