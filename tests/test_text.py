@@ -237,3 +237,28 @@ def test_keywords_move_whole_vectors(spark, root):
     plan = dc.document_keywords(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert "posexplode(vector" not in plan and "posexplode(pythonUDF" not in plan
     assert "Generate explode(sort" not in plan and plan.count("Generate ") == 2
+
+
+def test_hashed_vectors_in_slices(spark, monkeypatch):
+    """Slices of a batch give the vectors of their own rows, and missing or empty lists give zeros."""
+    from pyspark.sql import functions as F
+    from strata.operators import features
+    monkeypatch.setattr(features, "SCATTER_ROWS", 3)
+    rows = [(i, None if i % 5 == 1 else [i, i, 9 + (1 << 32)][:i % 4]) for i in range(20)]
+    df = spark.createDataFrame(rows, "i long, h array<long>").coalesce(1)
+    for r in df.select("i", "h", features.hashed_vectors(F.col("h"), 8, normalise=False).alias("v")).collect():
+        expected = [0.0] * 8
+        for h in r.h or []:
+            expected[h % 8] += -1.0 if h >> 32 & 1 else 1.0
+        assert r.v == expected
+
+
+def test_table_encoder_hashes_each_value_once(spark, capsys):
+    from strata.operators.features import TableEncoderModel
+    df = spark.createDataFrame([("Ab", "one two ONE"), (None, None)], "a string, b string")
+    out = TableEncoderModel({"a": "high_card", "b": "text"}, hash_dim=4).transform(df)
+    first, second = (r.features for r in out.collect())
+    assert sum(first[:4]) == 1 and sum(first[4:]) == 3 and max(first[4:]) >= 2
+    assert sum(second[:4]) == 1 and second[4:] == [0.0] * 4
+    out.explain()
+    assert capsys.readouterr().out.count("xxhash64") <= 2
