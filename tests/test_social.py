@@ -198,3 +198,12 @@ def test_pagerank_finds_the_total_in_few_steps(spark):
     got = {r["node"]: r["rank"] for r in g.pagerank(spark.createDataFrame(edges, "src long, dst long"), max_iter=40).collect()}
     true = np.linalg.solve(np.eye(size) - 0.85 * links / np.maximum(links.sum(0), 1), np.full(size, 0.15 / size))
     assert np.allclose([got[n] for n in range(size)], true / true.sum(), rtol=1e-6, atol=0)
+
+
+def test_spectral_layout_follows_the_second_eigenvector(spark):
+    """A path is laid out in order; a node with only a link to itself sits at 0."""
+    from strata.operators import graph
+    edges = spark.createDataFrame([(i, i + 1) for i in range(5)] + [(9, 9)], "src long, dst long")
+    at = {r.node: r.x for r in graph.spectral_layout(edges, dim=1, iters=80).collect()}
+    line = [at[i] for i in range(6)]
+    assert at[9] == 0 and line in (sorted(line), sorted(line, reverse=True))
