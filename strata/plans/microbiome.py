@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from strata.operators import neighbors as nb
 from strata.operators.density import dbscan
 from strata.operators.frames import with_row_id
+from strata.session import cut
 from strata.sources import read_table
 
 ALIAS = r"^(.*)-([0-9]+)_.*$"
@@ -65,18 +66,22 @@ def visit_profiles(spark: SparkSession, root: str) -> DataFrame:
     n = axis.count()
     cells = (dom.groupBy("subject", "visit", "species").agg(F.avg("abundance").alias("v"))
                 .join(axis, "species"))
-    per = cells.groupBy("subject", "visit").agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m"))
-    profile = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")),
-                          lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
+    # Each value brings the zeros between it and the one before; the runs of a visit make up its vector.
+    before = F.lag("i", 1, -1).over(Window.partitionBy("subject", "visit").orderBy("i"))
+    zeros = lambda count: F.array_repeat(F.lit(0.0), count.cast("int"))
+    runs = cells.withColumn("run", F.concat(zeros(F.col("i") - before - 1), F.array("v")))
+    per = runs.groupBy("subject", "visit").agg(F.sort_array(F.collect_list(F.struct("i", "run"))).alias("m"), F.max("i").alias("last"))
     return per.select("subject", "visit", F.concat_ws("_", "subject", F.col("visit").cast("string")).alias("label"),
-                      profile.alias("profile"))
+                      F.concat(F.flatten("m.run"), zeros(F.lit(n - 1) - F.col("last"))).alias("profile"))
 
 
 def hellinger(profile) -> F.Column:
     """Square roots of relative abundances: Euclidean distance between such
     vectors is the Hellinger distance of the compositions."""
     total = F.aggregate(profile, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(profile, lambda x: F.when(total > 0, F.sqrt(x / total)).otherwise(F.lit(0.0)))
+    # As an element of an array the total is worked out once, not for each value.
+    return F.transform(F.array(total), lambda t: F.transform(
+        profile, lambda x: F.when(t > 0, F.sqrt(x / t)).otherwise(F.lit(0.0))))[0]
 
 
 def abundance_similarity_map(spark: SparkSession, root: str, k: int = 10, eps: float = 0.5,
@@ -85,9 +90,9 @@ def abundance_similarity_map(spark: SparkSession, root: str, k: int = 10, eps: f
     is embedded in two dimensions through its ``k`` nearest visits (fuzzy
     neighbour graph and force layout), and density clusters are found on
     that layout; visits in sparse regions are noise (-1)."""
-    prof = visit_profiles(spark, root)
-    pts = prof.select(F.col("label").alias("node"), hellinger(F.col("profile")).alias("vec"))
-    g = nb.fuzzy_graph(nb.knn_exact(pts, "node", k), k)
+    prof = cut(visit_profiles(spark, root))
+    pts = cut(prof.select(F.col("label").alias("node"), hellinger(F.col("profile")).alias("vec")))
+    g = cut(nb.fuzzy_graph(nb.knn_exact(pts, "node", k), k))
     layout = nb.graph_layout(pts.select("node"), g.select("a", "b", "weight"), nb.pca_init(pts, "node"))
     clusters = dbscan(layout.select("node", F.array("x", "y").alias("vec")), "node", eps, min_samples)
     degree = g.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(

@@ -57,3 +57,14 @@ def test_abundance_similarity_map_matches_brute_force(spark):
         if not core[i]:
             reach = [rows[j].cluster for j in idx if near[i, j]]
             assert r.cluster == (min(reach) if reach else -1)
+
+
+def test_hellinger_adds_up_a_profile_once(spark):
+    """A wide profile takes time in proportion to its width, not to its square."""
+    import time
+    from pyspark.sql import functions as F
+    wide = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda i: i.cast("double")).alias("p"))
+    began = time.monotonic()
+    got = wide.select(mb.hellinger(F.col("p")).alias("h")).first()["h"]
+    assert time.monotonic() - began < 10
+    assert len(got) == 30_000 and abs(sum(x * x for x in got) - 1) < 1e-9
