@@ -16,7 +16,7 @@ from strata.operators.frames import sample_exact
 from strata.operators.topics import fit_topics
 from strata.session import cut, scratch_path
 from strata.sources import read_table, with_file_position, write_partitioned
-from strata.streaming import latest_rows, run_changelog, shifted_seconds, stream_table, unshifted_seconds
+from strata.streaming import latest_rows, run_changelog, shifted_seconds, state_partitions, stream_table, unshifted_seconds
 
 COLUMNS = ["event_time", "event_id", "log_host", "user_name", "domain_name", "logon_id",
            "subject_logon_id", "status", "source", "destination", "service_name", "process_id",
@@ -117,10 +117,11 @@ def hourly_user_updates(stream: DataFrame, lateness: str = "6 hours") -> DataFra
     ``event_time`` is in seconds; the watermark runs on it as a (shifted)
     timestamp, and hour windows align with whole hours of it, so the window
     start in seconds divided by 3600 is the hour number.  Exact repeats
-    count once.
+    count once; the stream remembers a 16-byte digest of each event, not the event.
     """
-    s = (stream.withColumn("_ts", shifted_seconds(F.col("event_time")))
-               .withWatermark("_ts", lateness).dropDuplicates())
+    digest = F.unhex(F.md5(F.to_json(F.struct(*stream.columns))))
+    s = (stream.select("user_name", "event_id", "log_host", shifted_seconds(F.col("event_time")).alias("_ts"), digest.alias("_event"))
+               .withWatermark("_ts", lateness).dropDuplicates(["_ts", "_event"]))
     g = s.groupBy(F.lower("user_name").alias("user"), F.window("_ts", "1 hour").start.alias("_w"))
     out = g.agg(F.count(F.lit(1)).alias("events"),
                 F.sum((F.col("event_id") == 4624).cast("long")).alias("logons"),
@@ -146,7 +147,7 @@ def logon_hourly_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     By default the finite log is one batch, so no event is late whatever the order of the files."""
     base = scratch_path(spark, "logon-hourly-stream")
     run_hourly_user_stream(stream_table(spark, root, "logons", max_files_per_trigger),
-                           f"{base}/changes", f"{base}/checkpoint")
+                           f"{base}/changes", f"{base}/checkpoint", partitions=state_partitions(logons(spark, root)))
     return hourly_user_result(spark, f"{base}/changes")
 
 

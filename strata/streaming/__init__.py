@@ -5,10 +5,11 @@ from strata.streaming.changelog import (
     run_changelog,
     shifted_seconds,
     shifted_time,
+    state_partitions,
     stream_table,
     unshifted_seconds,
     unshifted_time,
 )
 
-__all__ = ["latest_rows", "run_changelog", "shifted_seconds", "shifted_time", "stream_table",
+__all__ = ["latest_rows", "run_changelog", "shifted_seconds", "shifted_time", "state_partitions", "stream_table",
            "unshifted_seconds", "unshifted_time"]

@@ -133,3 +133,20 @@ def test_flow_minute_stream_whole_table(spark, root):
 
 def test_logon_hourly_stream_whole_table(spark, root):
     assert_same_rows(lg.logon_hourly_stream(spark, root), lg.HOURLY_USERS_SQL, root)
+
+
+def test_state_of_a_long_table_is_spread_and_kept_on_disk(spark, tmp_path, monkeypatch):
+    import glob
+    from strata.streaming import changelog
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "out", "ckpt"))
+    os.mkdir(src)
+    _write(src, "a.parquet", [_logon(i * 60, f"u{i % 7}", 4624) for i in range(300)] * 2, LOGON_ARROW)
+    table = spark.read.parquet(src)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(changelog, "STATE_ROWS", 600 // (usual + 3))
+    partitions = changelog.state_partitions(table)
+    assert partitions >= usual + 3
+    lg.run_hourly_user_stream(stream_folder(spark, src, SCHEMAS["logons"]), out, ckpt, partitions=partitions)
+    assert sum(r.events for r in lg.hourly_user_result(spark, out).collect()) == 300
+    assert len(glob.glob(f"{ckpt}/state/0/[0-9]*")) == partitions and glob.glob(f"{ckpt}/state/0/0/*.zip")
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == usual
