@@ -113,19 +113,42 @@ def transpose(blocks: DataFrame, shape: Shape) -> DataFrame:
     return blocks.mapInPandas(flip, BLOCK_SCHEMA)
 
 
+#: Blocks along the inner axis that one task multiplies, and partial products that it adds up.
+INNER_BLOCKS = 8
+
+
 def matmul(x: DataFrame, xs: Shape, y: DataFrame, ys: Shape) -> DataFrame:
-    """Per group, the product of ``x`` (``xs``) and ``y`` (``ys``)."""
+    """Per group, the product of ``x`` (``xs``) and ``y`` (``ys``).
+
+    However long the inner axis is, a task holds only ``INNER_BLOCKS`` pairs of blocks or partial products.
+    """
     left = x.select("key", "bi", F.col("bj").alias("bk"), F.col("blk").alias("xb"))
     right = y.select("key", F.col("bi").alias("bk"), "bj", F.col("blk").alias("yb"))
+    part = F.floor(F.col("part") / INNER_BLOCKS).cast("int")
+
+    def one(pdf: pd.DataFrame, acc: np.ndarray) -> pd.DataFrame:
+        return pdf[["key", "bi", "bj", "part"]].iloc[:1].assign(blk=[acc.ravel()])
 
     def product(pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
         acc = np.zeros((xs.block_shape(bi, 0)[0], ys.block_shape(0, bj)[1]))
         for bk, xb, yb in zip(pdf["bk"], pdf["xb"], pdf["yb"]):
             acc += _arr(xb, xs.block_shape(bi, int(bk))) @ _arr(yb, ys.block_shape(int(bk), bj))
-        return pd.DataFrame({"key": [pdf["key"].iloc[0]], "bi": [bi], "bj": [bj], "blk": [acc.ravel()]})
-
-    return left.join(right, ["key", "bk"]).groupBy("key", "bi", "bj").applyInPandas(product, BLOCK_SCHEMA)
+        return one(pdf, acc)
+
+    def total(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = np.zeros(len(pdf["blk"].iloc[0]))
+        for blk in pdf["blk"]:
+            acc += blk
+        return one(pdf, acc)
+
+    schema, parts = f"{BLOCK_SCHEMA}, part int", math.ceil(xs.col_blocks / INNER_BLOCKS)
+    joined = left.join(right, ["key", "bk"]).withColumn("part", F.col("bk")).withColumn("part", part)
+    out = joined.groupBy("key", "bi", "bj", "part").applyInPandas(product, schema)
+    while parts > 1:
+        out = out.withColumn("part", part).groupBy("key", "bi", "bj", "part").applyInPandas(total, schema)
+        parts = math.ceil(parts / INNER_BLOCKS)
+    return out.drop("part")
 
 
 def combine(fn: Callable[..., np.ndarray], shape: Shape, *mats: DataFrame) -> DataFrame:

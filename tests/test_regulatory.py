@@ -79,3 +79,20 @@ def test_coexpression_blocks_match_numpy(spark):
     for r in values.collect():
         x[int(r.subject[1:]), int(r.gene[1:])] = r.value
     np.testing.assert_allclose(got, correlation(x), atol=1e-9)
+
+
+def test_products_over_a_long_axis_hold_few_blocks(spark):
+    """However many rows are summed over, a task gets a bounded number of blocks."""
+    import numpy as np
+    from strata.operators import blockmatrix as bm
+    x = np.random.default_rng(4).normal(size=(150, 3))
+    shape = bm.Shape(150, 3, 2)
+    cells = spark.createDataFrame([("k", i, j, float(x[i, j])) for i in range(150) for j in range(3)], "key string, i int, j int, v double")
+    blocks = bm.from_entries(cells, None, shape)
+    product = bm.matmul(bm.transpose(blocks, shape), shape.T, blocks, shape)
+    got = np.zeros((3, 3))
+    for r in bm.to_entries(product, bm.Shape(3, 3, 2)).collect():
+        got[r.i, r.j] += r.v
+    assert np.allclose(got, x.T @ x) and product.count() == 4
+    plan = product._jdf.queryExecution().analyzed().toString()
+    assert plan.count("FlatMapGroupsInPandas") >= 4
