@@ -239,6 +239,46 @@ def test_keywords_move_whole_vectors(spark, root):
     assert "Generate explode(sort" not in plan and plan.count("Generate ") == 2
 
 
+def test_keywords_are_the_words_nearest_to_the_document(spark, tmp_path):
+    """Also for documents without text or candidates, and for an id that comes twice."""
+    from pyspark.sql import functions as F
+    from strata.sources import SCHEMAS
+    texts = [(1, "Copper wire and copper pipe, which the copper mine sold. " * 30 + "Émile Zola"), (2, None), (3, ""),
+             (4, "the and of 12 ab"), (5, "single"), (6, "red green blue"), (6, "green blue yellow"), (7, "tin tin tin")]
+    d = spark.createDataFrame(texts, "doc_id long, text string")
+    d.select(*[F.col(f.name) if f.name in d.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in SCHEMAS["documents"].fields]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    chunks, candidates = {}, []
+    for r in dc.passage_index(spark, str(tmp_path)).collect():
+        chunks.setdefault(r.doc_id, []).append(r.vector)
+    for i, text in texts:
+        w = [t for t in re.findall(r"[^\W\d_]+", (text or "").lower()) if len(t) >= 3 and t not in dc.STOP_WORDS]
+        candidates += [(i, k) for k in {*w, *map(" ".join, zip(w, w[1:]))}]
+    expected = {}
+    for r in spark.createDataFrame(candidates, "i long, k string").select("i", "k", dc.embed(F.col("k")).alias("v")).collect():
+        mean = np.mean(chunks[r.i], axis=0)
+        expected.setdefault(r.i, []).append((float(np.dot(mean, r.v) / np.linalg.norm(mean)), r.k))
+
+    got, chosen = {}, {}
+    for r in dc.document_keywords(spark, str(tmp_path)).orderBy("doc_id", "rank").collect():
+        got.setdefault(r.doc_id, []).append(r.score)
+        chosen.setdefault(r.keyword, set()).add(r.doc_id)
+        assert any(k == r.keyword and abs(s - r.score) < 1e-9 for s, k in expected[r.doc_id])
+    assert got.keys() == expected.keys() == {1, 5, 6, 7}
+    for i, scores in got.items():
+        assert scores == pytest.approx(sorted((s for s, _ in expected[i]), reverse=True)[:4])
+    counts = {r.keyword: (r.documents, r.share) for r in dc.keyword_counts(spark, str(tmp_path)).collect()}
+    assert counts == {k: (len(v), len(v) / len(got)) for k, v in chosen.items()}
+
+
+def test_keywords_are_chosen_once_and_cheaply(spark, root):
+    """Counting must not rank the candidates again, and pairs of words are built after the documents moved."""
+    assert "Window" not in dc.keyword_counts(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    plan = dc.document_keywords(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_contains" not in plan and plan.index("array_distinct") < plan.index("Join Inner")
+
+
 def test_hashed_vectors_in_slices(spark, monkeypatch):
     """Slices of a batch give the vectors of their own rows, and missing or empty lists give zeros."""
     from pyspark.sql import functions as F
