@@ -27,6 +27,19 @@ def test_token_chunk_hand_cases(spark):
     assert got == {600: [300, 300], 800: [512, 288], 1024: [342, 341, 341], 0: [], 3: [3]}
 
 
+def test_token_chunks_split_a_text_once(spark):
+    """Splitting again for every chunk would make long texts quadratic; odd texts keep their chunks."""
+    from pyspark.sql import functions as F
+    from strata.operators.text import token_chunks
+    df = spark.createDataFrame([(1, None), (2, ""), (3, " \n\u2003 "), (4, "\u00a0a  b\tc d e\n"), (4, "f"), (5, "a b c d e f g")],
+                               "i int, t string")
+    out = df.select("i", token_chunks(F.col("t"), 4).alias("c"))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    got = [(r.i, r.c and [tuple(c) for c in r.c]) for r in out.collect()]
+    assert got == [(1, None), (2, None), (3, None), (4, [(3, "a b c"), (2, "d e")]), (4, [(1, "f")]),
+                   (5, [(4, "a b c d"), (3, "e f g")])]
+
+
 def _py_lines(text):
     out = []
     for i, line in enumerate(text.split("\n")):
