@@ -127,6 +127,22 @@ def test_logon_stream_restarts_count_once(spark):
     assert _got(lg.hourly_user_result(spark, out), cols) == _brute_logons(first + second)
 
 
+def test_changelog_of_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    """Later batches replace the rows of their keys, also of a missing user."""
+    from strata.streaming import latest_rows
+    out, cols = str(tmp_path), [f.name for f in lg.HOURLY_SCHEMA.fields]
+    assert latest_rows(spark, f"{out}/none", lg.HOURLY_SCHEMA, lg.HOURLY_KEYS).collect() == []
+    first = [("a", 1, 2, 1, 1, 1), ("b", 1, 5, 5, 0, 2), (None, 1, 1, 0, 0, 1)]
+    spark.createDataFrame(first, lg.HOURLY_SCHEMA).repartition(3).write.parquet(f"{out}/batch=0")
+    one = latest_rows(spark, out, lg.HOURLY_SCHEMA, lg.HOURLY_KEYS)
+    assert "Aggregate" not in one._jdf.queryExecution().optimizedPlan().toString()
+    assert one.columns == cols and _got(one, cols) == normalise(first)
+
+    second = [("a", 1, 3, 2, 1, 1), (None, 1, 4, 0, 2, 1)]
+    spark.createDataFrame(second, lg.HOURLY_SCHEMA).write.parquet(f"{out}/batch=1")
+    assert _got(latest_rows(spark, out, lg.HOURLY_SCHEMA, lg.HOURLY_KEYS), cols) == normalise([*second, first[1]])
+
+
 def test_flow_minute_stream_whole_table(spark, root):
     assert_same_rows(fl.flow_minute_stream(spark, root), fl.FLOW_WINDOWS_SQL, root)
 
